@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasekit.plans import clean, dims, venues
+from creasekit.plans import clean, dims, profiles, scorecards, seasons, venues
 from creasekit.plans.star import Star
+from creasekit.schemas import LINEAGE_COLUMNS
 from creasekit.sources import tables
 
 
@@ -98,3 +99,178 @@ def team_totals_one_match(spark: SparkSession, data_dir: str, match_id: int = 1)
     return (d.groupBy("team_name")
              .agg((F.sum("runs") + F.sum("extra_runs")).cast("long").alias("total"))
              .orderBy(F.col("total").desc_nulls_last(), "team_name"))
+
+
+def _balls(spark: SparkSession, data_dir: str):
+    return _star(spark, data_dir).balls
+
+
+def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batting card of every innings."""
+    return scorecards.batting_scorecard(_balls(spark, data_dir))
+
+
+def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bowling card of every innings."""
+    return scorecards.bowling_scorecard(_balls(spark, data_dir))
+
+
+def fall_of_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score at each fall of wicket."""
+    return scorecards.fall_of_wickets(_balls(spark, data_dir))
+
+
+def batting_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and balls of every partnership."""
+    return scorecards.batting_partnerships(_balls(spark, data_dir))
+
+
+def cumulative_score_by_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running score and wickets at the end of each over."""
+    return scorecards.cumulative_score_by_over(_balls(spark, data_dir))
+
+
+def legal_ball_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and legal balls per match and team next to the fanned-out row count."""
+    return scorecards.legal_ball_counts(_star(spark, data_dir).deliveries)
+
+
+def match_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winning margin of each decided match."""
+    star = _star(spark, data_dir)
+    return scorecards.match_margins(star.matches, star.balls)
+
+
+def match_innings_lookup(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
+    """The innings of the ``n``-th match in match order.
+
+    The match is found on a numbering of the light columns only; its raw row
+    is then fetched by lineage, so no innings are shuffled.
+    """
+    raw = tables.match_docs(spark, data_dir)
+    numbered = clean.numbered_matches(clean._order_source(raw))
+    ident = numbered.where(F.col("match_number") == n).select(
+        "match_number", *LINEAGE_COLUMNS)
+    # match_number is unique, so ident has at most one row.
+    row = (raw.join(F.broadcast(ident), LINEAGE_COLUMNS, "inner")
+              .dropDuplicates(["match_number"]))
+    return scorecards.innings_outline(row)
+
+
+# ------------------------------------------------------------ season reports
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.match_docs(spark, data_dir)
+
+
+def _season_job(fn, doc):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(_raw(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = doc
+    return job
+
+
+season_points_table = _season_job(seasons.season_points_table,
+                                  "Season standings per team.")
+season_batting_leaders = _season_job(seasons.season_batting_leaders,
+                                     "Runs, balls, boundaries and innings per season and batter.")
+season_bowling_leaders = _season_job(seasons.season_bowling_leaders,
+                                     "Wickets, legal balls and runs conceded per season and bowler.")
+toss_decision_effect = _season_job(seasons.toss_decision_effect,
+                                   "How often the toss winner wins, per season and decision.")
+head_to_head_record = _season_job(seasons.head_to_head_record,
+                                  "All-time record between each pair of teams.")
+phase_run_rates = _season_job(seasons.phase_run_rates,
+                              "Run rates by phase, season and batting team.")
+result_type_by_season = _season_job(seasons.result_type_by_season,
+                                    "Match result types per season.")
+umpire_workload = _season_job(seasons.umpire_workload,
+                              "Matches per on-field umpire and season.")
+extras_breakdown = _season_job(seasons.extras_breakdown,
+                               "Count and runs of each extra kind per season.")
+dismissal_kinds = _season_job(seasons.dismissal_kinds,
+                              "Wickets per dismissal kind and season.")
+runs_rollup_season_team = _season_job(seasons.runs_rollup_season_team,
+                                      "Runs by season and team with subtotals.")
+bowler_batter_matchups = _season_job(seasons.bowler_batter_matchups,
+                                     "Head-to-head between bowlers and batters.")
+approx_distinct_players_by_season = _season_job(seasons.approx_distinct_players_by_season,
+                                                "Estimated distinct players per season.")
+approx_innings_total_quantiles = _season_job(seasons.approx_innings_total_quantiles,
+                                             "Estimated quantiles of first-innings totals.")
+
+
+def top_career_run_scorers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten highest career run scorers, ties included."""
+    return seasons.top_career_run_scorers(_raw(spark, data_dir), k)
+
+
+def highest_innings_totals(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The twenty highest innings totals, ties included."""
+    return seasons.highest_innings_totals(_raw(spark, data_dir), k)
+
+
+def batter_strike_rates(spark: SparkSession, data_dir: str, min_balls: int = 100) -> DataFrame:
+    """Career strike rates of batters with enough balls faced."""
+    return seasons.batter_strike_rates(_raw(spark, data_dir), min_balls)
+
+
+def bowler_economy_rates(spark: SparkSession, data_dir: str, min_balls: int = 120) -> DataFrame:
+    """Career economy rates of bowlers with enough legal balls."""
+    return seasons.bowler_economy_rates(_raw(spark, data_dir), min_balls)
+
+
+def venue_first_innings_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-innings scores per repaired venue."""
+    rules = venues.load_rules(tables.venue_rules(spark, data_dir))
+    return seasons.venue_first_innings_average(_raw(spark, data_dir), rules)
+
+
+# -------------------------------------------------------------------- profiles
+
+document_meta = _season_job(profiles.document_meta, "The document header of every raw record.")
+latest_revision_per_match = _season_job(profiles.latest_revision_per_match,
+                                        "The current version of each raw record.")
+duplicate_raw_records = _season_job(profiles.duplicate_raw_records,
+                                    "Raw records loaded more than once.")
+optional_path_profile = _season_job(profiles.optional_path_profile,
+                                    "Missing and multi-valued fields per season.")
+
+
+def late_arriving_files(spark: SparkSession, data_dir: str, lag_days: int = 365) -> DataFrame:
+    """Raw records loaded long after the match."""
+    return profiles.late_arriving_files(_raw(spark, data_dir), lag_days)
+
+
+def venue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venue and city pairs before and after repair."""
+    star = _star(spark, data_dir)
+    return profiles.venue_profile(star.raw, star.matches)
+
+
+def venue_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows changed by each venue repair step."""
+    rules = venues.load_rules(tables.venue_rules(spark, data_dir))
+    return profiles.venue_rule_audit(_raw(spark, data_dir), rules)
+
+
+def player_season_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches per player, team and season."""
+    return profiles.player_season_appearances(_star(spark, data_dir).rosters)
+
+
+def player_team_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players whose teams changed from their previous season."""
+    return profiles.player_team_moves(_star(spark, data_dir).dims["player_dim"])
+
+
+def team_name_variant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team names within edit distance 2 of each other."""
+    return profiles.team_name_variant_pairs(_star(spark, data_dir).dims["team_dim"])
+
+
+def matches_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches per season and weekday through the calendar."""
+    star = _star(spark, data_dir)
+    return profiles.matches_by_weekday(star.match_fact, star.dims["date_dim"], star.dims["season_dim"])

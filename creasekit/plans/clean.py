@@ -1,7 +1,8 @@
 """The clean layer: numbered matches, rosters and deliveries.
 
 Matches are numbered once, by a total order on the raw rows (first date, match
-number in the season with NULLs last, then the four lineage columns). The
+number in the season, file name, record number, load time and content key,
+NULLs last). The
 numbering range-partitions the raw rows on that order; rosters and deliveries
 are flattened inside those same partitions and numbered by position, so the
 three clean tables share one shuffle and their ids always agree.
@@ -31,8 +32,9 @@ _NUM = "__event_number"
 
 def match_order() -> list[Column]:
     """The total order that gives ``match_number``."""
+    tail = ("stg_file_name", "stg_file_row_number", "stg_modified_ts", "stg_file_hashkey")
     return [F.col(_DATE).asc_nulls_last(), F.col(_NUM).asc_nulls_last()] + \
-        [F.col(c).asc_nulls_last() for c in LINEAGE_COLUMNS]
+        [F.col(c).asc_nulls_last() for c in tail]
 
 
 def numbered_matches(raw: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -249,18 +251,18 @@ DELIVERY_COLUMNS = [
 
 # ------------------------------------------------------------ current documents
 
-def current_documents(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def current_documents(raw: DataFrame, payload: list[Column] | None = None) -> DataFrame:
     """The current version of each raw record.
 
     For each (``stg_file_name``, ``stg_file_row_number``) keep the row with the
     highest ``meta.revision``, then the latest ``stg_modified_ts``, then the
-    greatest ``stg_file_hashkey``. One aggregation with map-side combining, so
-    a record loaded many times is reduced before the shuffle.
+    greatest ``stg_file_hashkey``. ``payload`` lists the (aliased) columns to
+    keep; by default all. One aggregation with map-side combining, so a record
+    loaded many times is reduced before the shuffle and never gathered whole.
     """
-    cols = columns or [c for c in raw.columns]
     keys = ["stg_file_name", "stg_file_row_number"]
-    payload = [c for c in cols if c not in keys]
+    if payload is None:
+        payload = [F.col(c) for c in raw.columns if c not in keys]
     rank = F.struct(F.col("meta.revision"), F.col("stg_modified_ts"), F.col("stg_file_hashkey"))
-    best = (raw.groupBy(*keys)
-               .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), rank).alias("__d")))
+    best = raw.groupBy(*keys).agg(F.max_by(F.struct(*payload), rank).alias("__d"))
     return best.select(*keys, "__d.*")
