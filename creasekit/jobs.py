@@ -7,13 +7,17 @@ write files put them in a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasekit.plans import clean, dims, profiles, scorecards, seasons, venues
+from creasekit.plans import clean, dims, pipeline, profiles, scorecards, seasons, venues
 from creasekit.plans.star import Star
 from creasekit.schemas import LINEAGE_COLUMNS
-from creasekit.sources import tables
+from creasekit.session import run_folder
+from creasekit.sources import landing, resumable, tables
+from creasekit.sources.layers import write_table
 
 
 def _star(spark: SparkSession, data_dir: str, shared: bool = False) -> Star:
@@ -274,3 +278,104 @@ def matches_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches per season and weekday through the calendar."""
     star = _star(spark, data_dir)
     return profiles.matches_by_weekday(star.match_fact, star.dims["date_dim"], star.dims["season_dim"])
+
+
+# ----------------------------------------------------------------- data checks
+
+def _star_tables(spark: SparkSession, data_dir: str) -> tuple[Star, dict[str, DataFrame]]:
+    """Every clean and consumption table, written once under a run folder."""
+    star = _star(spark, data_dir, shared=True)
+    folder = run_folder(spark, "star")
+    cl = pipeline.build_clean(star.raw, star.rules, folder)
+    return star, {**cl, **pipeline.build_consumption(cl, folder)}
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every declared NOT NULL column."""
+    return pipeline.run_checks(_star_tables(spark, data_dir)[1])["not_null"]
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values that occur more than once."""
+    return pipeline.run_checks(_star_tables(spark, data_dir)[1])["primary_keys"]
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphaned child rows per relation."""
+    return pipeline.run_checks(_star_tables(spark, data_dir)[1])["foreign_keys"]
+
+
+def conform_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact values outside their declared digit limits or text lengths."""
+    return pipeline.run_checks(_star_tables(spark, data_dir)[1])["declared_schema"]
+
+
+def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of raw, clean and fact tables against their parents."""
+    star, t = _star_tables(spark, data_dir)
+    return pipeline.reconcile_counts(star.raw, t)
+
+
+def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ten dimensions and two facts as CSV; rows written per table."""
+    _, t = _star_tables(spark, data_dir)
+    folder = run_folder(spark, "export")
+    return pipeline.export_star(spark, t, folder)
+
+
+def build_star_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files through raw, clean and consumption layers to the CSV export."""
+    rules = venues.load_rules(tables.venue_rules(spark, data_dir))
+    return pipeline.build_star(spark, tables.match_docs(spark, data_dir),
+                               tables.landing_files(spark, data_dir), rules,
+                               run_folder(spark, "star"))
+
+
+# ---------------------------------------------------------------------- ingest
+
+def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse landed files into raw records; quarantine rejects; append to the raw layer."""
+    parsed = landing.parse_versions(landing.file_versions(tables.landing_files(spark, data_dir)))
+    folder = run_folder(spark, "ingest")
+    write_table(landing.quarantine(parsed), folder, "quarantine")
+    counts = landing.ingest_counts(parsed).first().asDict()
+    logging.getLogger(__name__).info("ingest: %s", counts)
+    return write_table(landing.accepted_records(parsed), folder, "raw")
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed file versions rejected whole or in part, with the reason."""
+    parsed = landing.parse_versions(landing.file_versions(tables.landing_files(spark, data_dir)))
+    q = write_table(landing.quarantine(parsed), run_folder(spark, "quarantine"), "files")
+    return q.drop("body")
+
+
+def upsert_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw layer with re-delivered files replaced by their latest records."""
+    parsed = landing.parse_versions(landing.file_versions(tables.landing_files(spark, data_dir)))
+    merged = landing.upsert(tables.match_docs(spark, data_dir), landing.accepted_records(parsed))
+    return write_table(merged, run_folder(spark, "raw"), "match_docs")
+
+
+def resume_ingest_after_stop(spark: SparkSession, data_dir: str, batch_size: int = 50) -> DataFrame:
+    """Batch-wise ingest with a durable ledger, run to the end from its state folder."""
+    state = run_folder(spark, "resumable")
+    merged = resumable.resume_ingest(spark, tables.match_docs(spark, data_dir),
+                                     tables.landing_files(spark, data_dir), state, batch_size)
+    return write_table(merged, state, "raw")
+
+
+def preview_one_file(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """One landed file read in place: roots as JSON text, per record.
+
+    Without ``file_name`` the first file name in byte order is shown.
+    """
+    rows = tables.landing_files(spark, data_dir)
+    if file_name is None:
+        file_name = rows.agg(F.min("file_name")).first()[0]
+    return landing.preview(rows, file_name)
+
+
+def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory of the landing folder."""
+    return landing.inventory(tables.landing_files(spark, data_dir))
