@@ -18,6 +18,7 @@ from creasekit.schemas import LINEAGE_COLUMNS
 from creasekit.session import run_folder
 from creasekit.sources import landing, resumable, tables
 from creasekit.sources.layers import write_table
+from creasekit.streaming import landing_stream
 
 
 def _star(spark: SparkSession, data_dir: str, shared: bool = False) -> Star:
@@ -379,3 +380,45 @@ def preview_one_file(spark: SparkSession, data_dir: str, file_name: str | None =
 def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory of the landing folder."""
     return landing.inventory(tables.landing_files(spark, data_dir))
+
+
+# ------------------------------------------------------------------- streaming
+
+LANDING_PATTERN = "landing_files*.parquet"
+
+
+def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing_stream.read_landing_stream(spark, data_dir, LANDING_PATTERN)
+
+
+def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files ingested as a stream; the accepted records written so far."""
+    folder = run_folder(spark, "stream_ingest")
+    landing_stream.stream_ingest(_landing_stream(spark, data_dir), f"{folder}/raw",
+                                 f"{folder}/quarantine", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/raw").drop("batch_id")
+
+
+def stream_dedupe_upload_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload log as a stream with repeated rows dropped."""
+    folder = run_folder(spark, "stream_dedupe")
+    landing_stream.stream_dedupe(_landing_stream(spark, data_dir), f"{folder}/rows",
+                                 f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/rows").drop("batch_id")
+
+
+def _latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "stream_latest")
+    landing_stream.stream_latest_records(_landing_stream(spark, data_dir), f"{folder}/log",
+                                         f"{folder}/checkpoint")
+    return landing_stream.read_latest_records(spark, f"{folder}/log")
+
+
+def stream_latest_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-record team totals of the latest version of each landed record."""
+    return landing_stream.latest_match_totals(_latest_records(spark, data_dir))
+
+
+def stream_season_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records per season, counting each record's latest version."""
+    return landing_stream.season_match_counts(_latest_records(spark, data_dir))
