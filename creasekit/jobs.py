@@ -384,11 +384,9 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- streaming
 
-LANDING_PATTERN = "landing_files*.parquet"
-
-
 def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing_stream.read_landing_stream(spark, data_dir, LANDING_PATTERN)
+    """The landing table (a file or a folder of files) read as a stream."""
+    return landing_stream.read_landing_stream(spark, tables.table_path(data_dir, "landing_files"))
 
 
 def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ from creasekit.sources import landing
 
 def read_landing_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing upload log under ``folder`` as a stream of rows."""
-    reader = spark.readStream.schema(LANDING)
+    """The landing upload log under ``folder`` (and its subfolders) as a stream of rows."""
+    reader = spark.readStream.schema(LANDING).option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
