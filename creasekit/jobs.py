@@ -12,7 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasekit.plans import clean, dims, pipeline, profiles, scorecards, seasons, venues
+from creasekit.plans import (clean, dims, pipeline, profiles, ratings, scorecards, seasons,
+                             venues)
 from creasekit.plans.star import Star
 from creasekit.schemas import LINEAGE_COLUMNS
 from creasekit.session import run_folder
@@ -420,3 +421,10 @@ def stream_latest_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_season_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records per season, counting each record's latest version."""
     return landing_stream.season_match_counts(_latest_records(spark, data_dir))
+
+
+# --------------------------------------------------------------------- ratings
+
+def team_elo_ratings(spark: SparkSession, data_dir: str, chunk_rows: int = 200_000) -> DataFrame:
+    """Elo rating of every team after each season, from results in match order."""
+    return ratings.team_elo_ratings(_raw(spark, data_dir), run_folder(spark, "elo"), chunk_rows)
