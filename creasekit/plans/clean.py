@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from creasekit.functions.text import (capitalize_first, first_date, match_result,
                                       null_if_token, season_year)
 from creasekit.operators.keys import number_sorted, range_sorted
+from creasekit.operators.lookup import bounded_broadcast
 from creasekit.plans import venues
 from creasekit.schemas import LINEAGE_COLUMNS
 
@@ -137,7 +138,7 @@ def label_play_offs(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -
     at their rank; every other row gets ``NA``.
 
     Only the unnumbered rows enter the window, so a large season never lands
-    whole in one task.
+    whole in one task; their labels are broadcast when their count allows.
     """
     by_season = Window.partitionBy("season").orderBy("match_number")
     labels = (matches.where(F.col("season_match_number").isNull())
@@ -146,7 +147,7 @@ def label_play_offs(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -
                      .select(F.col("match_number").alias("__m"),
                              F.get(stage_labels(F.col("season"), semi_final_seasons),
                                    F.col("__rank") - 1).alias("__stage")))
-    return (matches.join(labels, F.col("match_number") == F.col("__m"), "left")
+    return (matches.join(bounded_broadcast(labels), F.col("match_number") == F.col("__m"), "left")
                    .withColumn("play_offs", F.coalesce(F.col("__stage"), F.lit(NO_STAGE)))
                    .drop("__m", "__stage"))
 

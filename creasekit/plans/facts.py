@@ -72,6 +72,10 @@ MATCH_FACT_COLUMNS = (
 )
 
 
+LOOKUP_DIMENSIONS = ("season_dim", "play_off_dim", "date_dim", "referee_dim", "tv_umpire_dim",
+                     "umpires_dim", "team_dim", "venue_dim", "match_type_dim")
+
+
 def match_fact(matches: DataFrame, deliveries: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Match fact: a match appears when it has delivery rows and every lookup matches.
 
@@ -80,6 +84,9 @@ def match_fact(matches: DataFrame, deliveries: DataFrame, dims: dict[str, DataFr
     ``venue_dim``, ``match_type_dim``) to DataFrames.
     """
     measures = side_measures(team_partials(deliveries), matches)
+    # Every dimension is counted before it is broadcast; one that is too large
+    # is joined by shuffling instead.
+    dims = {name: bounded_broadcast(dims[name]) for name in LOOKUP_DIMENSIONS}
     m = matches.select(F.col("match_number").alias("match_id"), "season", "season_match_number",
                        "play_offs", "date", "match_referee", "tv_umpire", "umpire1", "umpire2",
                        "first_team", "second_team", "venue", "city", "match_type", "toss_winner",
