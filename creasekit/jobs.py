@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasekit.plans import (clean, dims, pipeline, profiles, ratings, scorecards, seasons,
-                             venues)
+from creasekit.plans import (clean, dims, models, pipeline, profiles, ratings, scorecards,
+                             seasons, venues)
 from creasekit.plans.star import Star
 from creasekit.schemas import LINEAGE_COLUMNS
 from creasekit.session import run_folder
@@ -428,3 +428,20 @@ def stream_season_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_elo_ratings(spark: SparkSession, data_dir: str, chunk_rows: int = 200_000) -> DataFrame:
     """Elo rating of every team after each season, from results in match order."""
     return ratings.team_elo_ratings(_raw(spark, data_dir), run_folder(spark, "elo"), chunk_rows)
+
+
+# ---------------------------------------------------------------------- models
+
+def match_winner_model(spark: SparkSession, data_dir: str, holdout_seasons: int = 1) -> DataFrame:
+    """Winner predictions for the latest season from a model of pre-match facts."""
+    return models.match_winner_model(_raw(spark, data_dir), holdout_seasons)
+
+
+def innings_total_projection(spark: SparkSession, data_dir: str, holdout_seasons: int = 1) -> DataFrame:
+    """Projected first-innings totals after each over for the latest season."""
+    return models.innings_total_projection(_raw(spark, data_dir), holdout_seasons)
+
+
+def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players grouped into batter, bowler, all-rounder and keeper roles."""
+    return models.player_role_clusters(_raw(spark, data_dir))
