@@ -129,8 +129,8 @@ def delivery_fact(deliveries: DataFrame, team_dim: DataFrame, player_dim: DataFr
     """Delivery fact keyed to the batting team and three player roles.
 
     By default each role matches ``player_dim`` on name and season only, so a
-    player listed for several teams in one season multiplies the row, as the
-    original model does. With ``team_aware`` the batter and non-striker must
+    player listed for several teams in one season multiplies the row (the
+    surplus is reported by the row-count reconciliation). With ``team_aware`` the batter and non-striker must
     also belong to the batting team and the bowler to the other listed team;
     each delivery row then appears at most once. ``deliveries`` must carry
     ``first_team`` and ``second_team`` in that mode.
