@@ -337,8 +337,8 @@ def build_star_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse landed files into raw records; quarantine rejects; append to the raw layer."""
-    parsed = landing.parse_versions(landing.file_versions(tables.landing_files(spark, data_dir)))
     folder = run_folder(spark, "ingest")
+    parsed = landing.stage(tables.landing_files(spark, data_dir), folder)
     write_table(landing.quarantine(parsed), folder, "quarantine")
     counts = landing.ingest_counts(parsed).first().asDict()
     logging.getLogger(__name__).info("ingest: %s", counts)
@@ -347,16 +347,18 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed file versions rejected whole or in part, with the reason."""
-    parsed = landing.parse_versions(landing.file_versions(tables.landing_files(spark, data_dir)))
-    q = write_table(landing.quarantine(parsed), run_folder(spark, "quarantine"), "files")
+    folder = run_folder(spark, "quarantine")
+    parsed = landing.stage(tables.landing_files(spark, data_dir), folder)
+    q = write_table(landing.quarantine(parsed), folder, "files")
     return q.drop("body")
 
 
 def upsert_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer with re-delivered files replaced by their latest records."""
-    parsed = landing.parse_versions(landing.file_versions(tables.landing_files(spark, data_dir)))
+    folder = run_folder(spark, "raw")
+    parsed = landing.stage(tables.landing_files(spark, data_dir), folder)
     merged = landing.upsert(tables.match_docs(spark, data_dir), landing.accepted_records(parsed))
-    return write_table(merged, run_folder(spark, "raw"), "match_docs")
+    return write_table(merged, folder, "match_docs")
 
 
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str, batch_size: int = 50) -> DataFrame:

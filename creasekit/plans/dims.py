@@ -6,7 +6,7 @@ order of that value with :func:`creasekit.operators.keys.with_dense_key`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creasekit.functions.calendar import calendar_columns
@@ -16,8 +16,24 @@ from creasekit.schemas import VENUE_ATTRIBUTES
 NA = "NA"
 
 
+# A dimension with at most this many members is numbered by one plain window.
+SMALL_DIMENSION_ROWS = 100_000
+
+
 def _distinct_numbered(values: DataFrame, key: str, order: list[str]) -> DataFrame:
-    return with_dense_key(values.distinct(), key, order).select(key, *values.columns)
+    """Number the distinct ``values`` 1..N in ``order`` (NULLs last).
+
+    The distinct set is counted first (the count stops at the bound); a small
+    set is numbered by one window in one task, which is then a proven bound,
+    and a larger one by the distributed numbering.
+    """
+    distinct = values.distinct()
+    cols = [F.col(c).asc_nulls_last() for c in order]
+    if distinct.limit(SMALL_DIMENSION_ROWS + 1).count() <= SMALL_DIMENSION_ROWS:
+        numbered = distinct.withColumn(key, F.row_number().over(Window.orderBy(*cols)).cast("long"))
+    else:
+        numbered = with_dense_key(distinct, key, cols)
+    return numbered.select(key, *values.columns)
 
 
 def team_dim(matches: DataFrame) -> DataFrame:

@@ -14,12 +14,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that keep plans adaptive and skew-tolerant at scale.
+# Settings that keep plans adaptive and skew-tolerant at scale. One raw row is
+# a whole match (hundreds of balls), so Parquet reader batches are kept small
+# to bound the memory of nested column vectors; checkpoints are compressed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.checkpoint.compress": "true",
 }
 
 

@@ -87,6 +87,17 @@ def parse_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def stage(landing_rows: DataFrame, folder: str) -> DataFrame:
+    """Parse every file version once and write the result to ``<folder>/parsed``.
+
+    Accepted records, the quarantine and the counts are then read from the
+    written table instead of parsing the bodies again for each of them.
+    """
+    path = f"{folder.rstrip('/')}/parsed"
+    parse_versions(file_versions(landing_rows)).write.mode("overwrite").parquet(path)
+    return landing_rows.sparkSession.read.parquet(path)
+
+
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """Accepted records in the raw layer's columns."""
     return (parsed.where(F.col("status") == ACCEPTED)

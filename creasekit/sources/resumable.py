@@ -56,7 +56,8 @@ def run_batches(spark: SparkSession, landing_rows: DataFrame, state_dir: str,
             break
         # A batch holds at most batch_size versions, so its keys are broadcast.
         rows = versions.join(F.broadcast(chosen), landing.VERSION, "left_semi")
-        records = landing.accepted_records(landing.parse_versions(rows))
+        parsed = landing.stage(rows, f"{state_dir}/parse/batch_id={batch_id}")
+        records = landing.accepted_records(parsed)
         records.write.mode("overwrite").parquet(f"{state_dir}/records/batch_id={batch_id}")
         chosen.write.mode("overwrite").parquet(f"{state_dir}/ledger/batch_id={batch_id}")
         done += 1
