@@ -137,16 +137,20 @@ def label_play_offs(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -
     ``match_number`` within their season and take that season's stage label
     at their rank; every other row gets ``NA``.
 
-    Only the unnumbered rows enter the window, so a large season never lands
-    whole in one task; their labels are broadcast when their count allows.
+    Only ranks up to the longest format carry a label, and the rank window is
+    filtered to them, so Spark limits each season to that many rows inside
+    every task before the shuffle (a window group limit): even a season that
+    holds most of the rows never lands whole in one task.
     """
+    rounds = max(len(SEMI_FINAL_FORMAT), len(QUALIFIER_FORMAT))
     by_season = Window.partitionBy("season").orderBy("match_number")
-    labels = (matches.where(F.col("season_match_number").isNull())
+    ranked = (matches.where(F.col("season_match_number").isNull())
                      .select("match_number", "season")
                      .withColumn("__rank", F.rank().over(by_season))
-                     .select(F.col("match_number").alias("__m"),
-                             F.get(stage_labels(F.col("season"), semi_final_seasons),
-                                   F.col("__rank") - 1).alias("__stage")))
+                     .where(F.col("__rank") <= rounds))
+    labels = ranked.select(F.col("match_number").alias("__m"),
+                           F.get(stage_labels(F.col("season"), semi_final_seasons),
+                                 F.col("__rank") - 1).alias("__stage"))
     return (matches.join(bounded_broadcast(labels), F.col("match_number") == F.col("__m"), "left")
                    .withColumn("play_offs", F.coalesce(F.col("__stage"), F.lit(NO_STAGE)))
                    .drop("__m", "__stage"))
