@@ -154,7 +154,7 @@ def match_innings_lookup(spark: SparkSession, data_dir: str, n: int = 1) -> Data
     is then fetched by lineage, so no innings are shuffled.
     """
     raw = tables.match_docs(spark, data_dir)
-    numbered = clean.numbered_matches(clean._order_source(raw))
+    numbered = clean.numbered_matches(clean.order_source(raw))
     ident = numbered.where(F.col("match_number") == n).select(
         "match_number", *LINEAGE_COLUMNS)
     # match_number is unique, so ident has at most one row.

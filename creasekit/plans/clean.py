@@ -49,7 +49,7 @@ def numbered_matches(raw: DataFrame, partitions: int | None = None) -> DataFrame
     return number_sorted(range_sorted(keyed, match_order(), partitions), "match_number")
 
 
-def _order_source(raw: DataFrame, *cols: str) -> DataFrame:
+def order_source(raw: DataFrame, *cols: str) -> DataFrame:
     """The raw columns a consumer needs plus those of the match order."""
     need = ["info.dates", "info.event.match_number", *cols]
     info_fields = sorted({c.split(".", 1)[1].split(".")[0] for c in need if c.startswith("info.")})
@@ -75,7 +75,7 @@ def number_raw(raw: DataFrame, *sources: tuple[str, ...],
     numbering can then feed several clean tables.
     """
     cols = sorted({c for s in sources for c in s})
-    return numbered_matches(_order_source(raw, *cols), partitions)
+    return numbered_matches(order_source(raw, *cols), partitions)
 
 
 def match_details(numbered: DataFrame, rules: list[venues.Rule],
