@@ -35,9 +35,12 @@ def range_sorted(df: DataFrame, order: Sequence[Column | str],
     """
     cols = _as_columns(order)
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     checkpoint_root(spark)
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges into fewer partitions sized to the data; merged ranges keep the
+    # order, and the checkpoint fixes the outcome for every later use.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
 
 
 def number_sorted(df: DataFrame, name: str) -> DataFrame:
