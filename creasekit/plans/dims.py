@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from creasekit.functions.calendar import calendar_columns
 from creasekit.operators.keys import with_dense_key
+from creasekit.operators.lookup import bounded_broadcast
+from creasekit.session import checkpoint_root
 from creasekit.schemas import VENUE_ATTRIBUTES
 
 NA = "NA"
@@ -27,7 +29,10 @@ def _distinct_numbered(values: DataFrame, key: str, order: list[str]) -> DataFra
     set is numbered by one window in one task, which is then a proven bound,
     and a larger one by the distributed numbering.
     """
-    distinct = values.distinct()
+    checkpoint_root(values.sparkSession)
+    # Written once to the checkpoint folder: the count, the numbering and any
+    # later size check read the stored set instead of recomputing it.
+    distinct = values.distinct().checkpoint(eager=True)
     cols = [F.col(c).asc_nulls_last() for c in order]
     if distinct.limit(SMALL_DIMENSION_ROWS + 1).count() <= SMALL_DIMENSION_ROWS:
         numbered = distinct.withColumn(key, F.row_number().over(Window.orderBy(*cols)).cast("long"))
@@ -91,14 +96,10 @@ def enrich_venues(dim: DataFrame, reference: DataFrame) -> DataFrame:
                            *[F.col(n).cast(t).alias(n) for n, t in VENUE_ATTRIBUTES])
     base = dim.select("venue_id", "venue_name", "city")
     cond = (F.col("venue_name") == F.col("__v")) & (F.col("city") == F.col("__c"))
-    return (base.join(F.broadcast(ref) if _small(reference) else ref, cond, "left")
+    return (base.join(bounded_broadcast(ref), cond, "left")
                 .select("venue_id", "venue_name", "city", *[n for n, _ in VENUE_ATTRIBUTES]))
 
 
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def match_type_dim(matches: DataFrame) -> DataFrame:
     v = matches.select("match_type").where(F.col("match_type").isNotNull())
     return _distinct_numbered(v, "match_type_id", ["match_type"])

@@ -23,11 +23,13 @@ def _ball_order():
     return [F.col("over").asc_nulls_last(), F.col("ball_no"), F.col("over_pos")]
 
 
-def is_wide(b=None):
+def is_wide():
+    """The ball is a wide."""
     return has_key(F.col("extras_map"), "wides")
 
 
 def is_legal():
+    """The ball is neither a wide nor a no-ball."""
     return ~has_key(F.col("extras_map"), "wides") & ~has_key(F.col("extras_map"), "noballs")
 
 

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from creasekit.plans import clean, dims, facts, venues
+from creasekit.session import checkpoint_root
 
 
 class Star:
@@ -37,7 +38,9 @@ class Star:
     # clean layer
     @cached_property
     def matches(self) -> DataFrame:
-        return clean.match_details(self._numbered(clean.MATCH_SOURCE), self.rules)
+        """Clean matches, checkpointed once: every dimension and fact reads them."""
+        checkpoint_root(self.raw.sparkSession)
+        return clean.match_details(self._numbered(clean.MATCH_SOURCE), self.rules).checkpoint(eager=True)
 
     @cached_property
     def rosters(self) -> DataFrame:
