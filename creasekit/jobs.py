@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from creasekit.plans import (clean, dims, models, pipeline, profiles, ratings, scorecards,
                              seasons, venues)
 from creasekit.plans.star import Star
-from creasekit.schemas import LINEAGE_COLUMNS
+from creasekit.schemas import LINEAGE_COLUMNS, RAW
 from creasekit.session import run_folder
 from creasekit.sources import landing, resumable, tables
-from creasekit.sources.layers import write_table
+from creasekit.sources.layers import append_table, write_table
 from creasekit.streaming import landing_stream
 
 
@@ -342,7 +342,7 @@ def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(landing.quarantine(parsed), folder, "quarantine")
     counts = landing.ingest_counts(parsed).first().asDict()
     logging.getLogger(__name__).info("ingest: %s", counts)
-    return write_table(landing.accepted_records(parsed), folder, "raw")
+    return append_table(landing.accepted_records(parsed), folder, "raw", RAW)
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,21 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def conform_columns(df: DataFrame, schema) -> DataFrame:
+    """``df`` in the column order and types of ``schema``; absent columns are typed NULLs."""
+    from pyspark.sql import functions as F
+    have = set(df.columns)
+    return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
+
+
+def append_table(df: DataFrame, folder: str, name: str, schema) -> DataFrame:
+    """Append ``df`` to ``<folder>/<name>`` by column name, conformed to ``schema``."""
+    path = f"{folder.rstrip('/')}/{name}"
+    conform_columns(df, schema).write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def read_layer(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}")
 
