@@ -98,7 +98,7 @@ def player_team_moves(player_dim: DataFrame) -> DataFrame:
     """Seasons in which a player's set of teams differs from their previous season."""
     sets = player_dim.groupBy("player_name", "season_name").agg(
         F.array_sort(F.collect_set("team_name")).alias("to_teams"))
-    w = Window.partitionBy("player_name").orderBy("season_name")
+    w = Window.partitionBy("player_name").orderBy(F.col("season_name").asc_nulls_last())
     h = sets.select("player_name", "season_name", "to_teams",
                     F.lag("season_name").over(w).alias("previous_season"),
                     F.lag("to_teams").over(w).alias("from_teams"))
