@@ -2,24 +2,31 @@
 
 State lives in one folder:
 
+* ``plan/run=<r>/batch_id=<b>``: the pending file versions of one run, each
+  assigned to a batch in ``modified_ts`` order (written once per run, so a
+  batch reads only its own partition instead of rescanning the landing table)
 * ``records/batch_id=<b>``: accepted records of batch ``b``
 * ``ledger/batch_id=<b>``: the file versions of batch ``b``; written last, it
   is the commit point of the batch
 
-A batch is the next ``batch_size`` uncommitted file versions in
-``modified_ts`` order. Its records are written first (a rerun overwrites them),
-then its ledger entry. Readers only trust batches that have a ledger entry,
-so output of a half-done batch is never visible, and a restart skips every
-committed version. Spark's commit protocol publishes each write whole.
+Readers only trust batches that have a ledger entry, so output of a half-done
+batch is never visible, and a restart plans only versions that no committed
+batch holds. Spark's commit protocol publishes each write whole.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasekit.sources import landing
+from creasekit.operators.keys import with_dense_key
+from creasekit.operators.lookup import bounded_broadcast
 from creasekit.schemas import RAW
+from creasekit.sources import landing
+
+_SEQ = "__seq"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -35,31 +42,46 @@ def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
+def plan_batches(spark: SparkSession, landing_rows: DataFrame, state_dir: str,
+                 batch_size: int) -> tuple[DataFrame | None, int, int]:
+    """Assign every uncommitted file version to a batch; return the plan and its batch range."""
+    versions = landing.file_versions(landing_rows)
+    ledger = committed(spark, state_dir)
+    base = 0
+    if ledger is not None:
+        versions = versions.join(ledger.select(*landing.VERSION), landing.VERSION, "left_anti")
+        base = (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1
+    order = [F.col("modified_ts").asc_nulls_last(), F.col("file_name").asc_nulls_last(),
+             F.col("stg_file_hashkey").asc_nulls_last()]
+    numbered = with_dense_key(versions, _SEQ, order)
+    planned = numbered.withColumn(
+        "batch_id", (F.lit(base) + F.floor((F.col(_SEQ) - 1) / F.lit(batch_size))).cast("long"))
+    path = f"{state_dir}/plan/run={uuid.uuid4().hex}"
+    planned.drop(_SEQ).write.partitionBy("batch_id").parquet(path)
+    if not _exists(spark, path):
+        return None, base, base - 1
+    plan = spark.read.parquet(path)
+    last = plan.agg(F.max("batch_id")).first()[0]
+    return plan, base, (base - 1 if last is None else last)
+
+
 def run_batches(spark: SparkSession, landing_rows: DataFrame, state_dir: str,
                 batch_size: int = 1000, max_batches: int | None = None) -> int:
     """Ingest pending file versions batch by batch; return the batches done.
 
     ``max_batches`` stops early, as a stopped job would; calling again resumes.
     """
+    plan, first, last = plan_batches(spark, landing_rows, state_dir, batch_size)
     done = 0
-    versions = landing.file_versions(landing_rows)
-    while max_batches is None or done < max_batches:
-        ledger = committed(spark, state_dir)
-        pending = versions if ledger is None else versions.join(
-            ledger.select(*landing.VERSION), landing.VERSION, "left_anti")
-        batch_id = 0 if ledger is None else (ledger.agg(F.max("batch_id")).first()[0] + 1)
-        staged = f"{state_dir}/staging/batch_id={batch_id}"
-        (pending.orderBy("modified_ts", "file_name", "stg_file_hashkey").limit(batch_size)
-                .select(*landing.VERSION).write.mode("overwrite").parquet(staged))
-        chosen = spark.read.parquet(staged)
-        if chosen.limit(1).count() == 0:
+    for batch_id in range(first, last + 1):
+        if max_batches is not None and done >= max_batches:
             break
-        # A batch holds at most batch_size versions, so its keys are broadcast.
-        rows = versions.join(F.broadcast(chosen), landing.VERSION, "left_semi")
+        rows = plan.where(F.col("batch_id") == batch_id).drop("batch_id")
         parsed = landing.stage(rows, f"{state_dir}/parse/batch_id={batch_id}")
-        records = landing.accepted_records(parsed)
-        records.write.mode("overwrite").parquet(f"{state_dir}/records/batch_id={batch_id}")
-        chosen.write.mode("overwrite").parquet(f"{state_dir}/ledger/batch_id={batch_id}")
+        landing.accepted_records(parsed).write.mode("overwrite").parquet(
+            f"{state_dir}/records/batch_id={batch_id}")
+        rows.select(*landing.VERSION).write.mode("overwrite").parquet(
+            f"{state_dir}/ledger/batch_id={batch_id}")
         done += 1
     return done
 
@@ -71,7 +93,7 @@ def committed_records(spark: SparkSession, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], RAW)
     batches = ledger.select("batch_id").distinct()
     recs = spark.read.schema(RAW.add("batch_id", "long")).parquet(f"{state_dir}/records")
-    return recs.join(F.broadcast(batches), "batch_id", "left_semi").drop("batch_id")
+    return recs.join(bounded_broadcast(batches), "batch_id", "left_semi").drop("batch_id")
 
 
 def resume_ingest(spark: SparkSession, raw: DataFrame, landing_rows: DataFrame, state_dir: str,

@@ -35,7 +35,7 @@ def test_stop_and_resume_equals_upsert(spark, scratch):
     half.write.mode("overwrite").parquet(f"{state}/records/batch_id=1")
     assert len(_canon(resumable.committed_records(spark, state))) == 3
     done = resumable.run_batches(spark, rows, state, batch_size=3)
-    assert done == 2
+    assert done == 2  # five versions left: batches of 3 and 2
     assert resumable.run_batches(spark, rows, state, batch_size=3) == 0
     got = resumable.resume_ingest(spark, raw, rows, state, batch_size=3)
     assert _canon(got) == _canon(expected)
