@@ -56,6 +56,7 @@ def number_sorted(df: DataFrame, name: str) -> DataFrame:
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF))
+    # One row per partition of the sorted rows.
     return (tagged.join(F.broadcast(offsets), _PID)
                   .withColumn(name, F.col(_OFF) + F.col(_POS) + F.lit(1))
                   .drop(_PID, _POS, _OFF))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creasekit.functions.text import first_date
+from creasekit.operators.lookup import bounded_broadcast
 from creasekit.plans import seasons
 from creasekit.plans.scorecards import credited_wickets, is_legal
 
@@ -26,7 +27,7 @@ def _held_out(df: DataFrame, holdout_seasons: int) -> tuple[DataFrame, DataFrame
     """Split by season label: the latest ``holdout_seasons`` labels are held out."""
     labels = df.select("season").distinct()
     ranked = labels.withColumn("__r", F.dense_rank().over(Window.orderBy(F.col("season").desc())))
-    tagged = df.join(F.broadcast(ranked), "season")
+    tagged = df.join(bounded_broadcast(ranked), "season")
     return (tagged.where(F.col("__r") > holdout_seasons).drop("__r"),
             tagged.where(F.col("__r") <= holdout_seasons).drop("__r"))
 
@@ -152,6 +153,7 @@ def player_role_clusters(raw: DataFrame, k: int = 4, seed: int = 11) -> DataFram
                         .agg(*[F.avg(c).alias(c) for c in cols]))
     named = centres.select("prediction", _role(F.col("bat_share"), F.col("log_wickets"),
                                                F.col("keeping")).alias("role"))
+    # One row per cluster: k rows.
     return clustered.join(F.broadcast(named), "prediction").select(
         "player_name", "role", F.col("prediction").alias("cluster"), "balls_faced",
         F.col("runs_scored").cast("long").alias("runs_scored"), "balls_bowled",
