@@ -75,6 +75,10 @@ def number_raw(raw: DataFrame, *sources: tuple[str, ...],
     numbering can then feed several clean tables.
     """
     cols = sorted({c for s in sources for c in s})
+    if partitions is None and any(c in ("innings", "info.players") for c in cols):
+        # The rows are exploded after numbering, so keep the configured
+        # parallelism instead of letting small inputs merge into few tasks.
+        partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return numbered_matches(order_source(raw, *cols), partitions)
 
 

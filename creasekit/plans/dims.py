@@ -41,6 +41,58 @@ def _distinct_numbered(values: DataFrame, key: str, order: list[str]) -> DataFra
     return numbered.select(key, *values.columns)
 
 
+# Dimensions over one text value of the clean matches: name -> (key, value
+# column, source columns). Built together by :func:`value_dimensions`.
+VALUE_DIMENSIONS = {
+    "team_dim": ("team_id", "team_name", ("first_team", "second_team")),
+    "season_dim": ("season_id", "season", ("season",)),
+    "referee_dim": ("referee_id", "referee", ("match_referee",)),
+    "tv_umpire_dim": ("tv_umpire_id", "tv_umpire", ("tv_umpire",)),
+    "umpires_dim": ("umpire_id", "umpire", ("umpire1", "umpire2")),
+    "match_type_dim": ("match_type_id", "match_type", ("match_type",)),
+    "play_off_dim": ("play_off_id", "play_offs", ("play_offs",)),
+}
+
+
+def value_dimensions(matches: DataFrame) -> dict[str, DataFrame]:
+    """All single-value dimensions from one pass over the matches.
+
+    Every (dimension, value) pair is exploded from each match row, made
+    distinct once and checkpointed; each dimension is then counted and
+    numbered 1..N in byte order of its value, by one window partitioned by
+    dimension when every dimension is small, else by the distributed numbering
+    for the large ones. ``team_dim`` gets its ``NA`` member last.
+    """
+    checkpoint_root(matches.sparkSession)
+    pairs = [F.struct(F.lit(name).alias("dim"), F.col(c).alias("value"))
+             for name, (_, _, cols) in VALUE_DIMENSIONS.items() for c in cols]
+    distinct = (matches.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+                       .where(F.col("value").isNotNull()).distinct().checkpoint(eager=True))
+    sizes = {r["dim"]: r["n"] for r in
+             distinct.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()}
+    small = [n for n in VALUE_DIMENSIONS if sizes.get(n, 0) <= SMALL_DIMENSION_ROWS]
+    by_dim = Window.partitionBy("dim").orderBy(F.col("value"))
+    numbered = (distinct.where(F.col("dim").isin(*small))
+                        .withColumn("id", F.row_number().over(by_dim).cast("long")))
+    out = {}
+    for name, (key, value, _) in VALUE_DIMENSIONS.items():
+        if name in small:
+            d = numbered.where(F.col("dim") == name)
+        else:
+            d = with_dense_key(distinct.where(F.col("dim") == name), "id", ["value"])
+        out[name] = d.select(F.col("id").alias(key), F.col("value").alias(value))
+    out["team_dim"] = _with_na_team(out["team_dim"])
+    return out
+
+
+def _with_na_team(dim: DataFrame) -> DataFrame:
+    na = (dim.agg((F.coalesce(F.max("team_id"), F.lit(0)) + 1).alias("team_id"),
+                  F.count_if(F.col("team_name") == NA).alias("__has"))
+             .where(F.col("__has") == 0)
+             .select("team_id", F.lit(NA).alias("team_name")))
+    return dim.unionByName(na)
+
+
 def team_dim(matches: DataFrame) -> DataFrame:
     """Every team name of either side, then ``NA`` last unless it already occurs.
 
@@ -48,12 +100,7 @@ def team_dim(matches: DataFrame) -> DataFrame:
     """
     names = (matches.select(F.explode(F.array("first_team", "second_team")).alias("team_name"))
                     .where(F.col("team_name").isNotNull()))
-    dim = _distinct_numbered(names, "team_id", ["team_name"])
-    na = (dim.agg((F.coalesce(F.max("team_id"), F.lit(0)) + 1).alias("team_id"),
-                  F.count_if(F.col("team_name") == NA).alias("__has"))
-             .where(F.col("__has") == 0)
-             .select("team_id", F.lit(NA).alias("team_name")))
-    return dim.unionByName(na)
+    return _with_na_team(_distinct_numbered(names, "team_id", ["team_name"]))
 
 
 def season_dim(matches: DataFrame) -> DataFrame:

@@ -109,6 +109,9 @@ class _Dims(dict):
     def __missing__(self, name: str) -> DataFrame:
         if name not in DIMENSIONS:
             raise KeyError(name)
+        if name in dims.VALUE_DIMENSIONS:
+            self.update(dims.value_dimensions(self._star.matches))
+            return self[name]
         source = self._star.rosters if name == "player_dim" else self._star.matches
         value = getattr(dims, name)(source)
         self[name] = value

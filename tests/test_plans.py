@@ -44,7 +44,9 @@ def test_lookups_are_broadcast(spark, sf0001):
 
 
 def test_play_off_ranks_are_limited_before_the_shuffle(spark, sf0001):
-    assert "WindowGroupLimit" in plan(jobs.clean_match_details(spark, sf0001))
+    numbered = clean.number_raw(tables.match_docs(spark, sf0001), clean.MATCH_SOURCE)
+    p = plan(clean.match_details(numbered, rules=[]))
+    assert p.index("WindowGroupLimit") < p.rindex("WindowGroupLimit")  # partial and final
 
 
 def test_filters_reach_the_scan(spark, sf0001):
