@@ -18,7 +18,7 @@ from creasekit.plans.star import Star
 from creasekit.schemas import LINEAGE_COLUMNS, RAW
 from creasekit.session import run_folder
 from creasekit.sources import landing, resumable, tables
-from creasekit.sources.layers import append_table, write_table
+from creasekit.sources.layers import append_table, read_batches, write_table
 from creasekit.streaming import landing_stream
 
 
@@ -397,7 +397,7 @@ def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame
     folder = run_folder(spark, "stream_ingest")
     landing_stream.stream_ingest(_landing_stream(spark, data_dir), f"{folder}/raw",
                                  f"{folder}/quarantine", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/raw").drop("batch_id")
+    return read_batches(spark, f"{folder}/raw").drop("batch_id")
 
 
 def stream_dedupe_upload_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +405,7 @@ def stream_dedupe_upload_log(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_dedupe")
     landing_stream.stream_dedupe(_landing_stream(spark, data_dir), f"{folder}/rows",
                                  f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/rows").drop("batch_id")
+    return read_batches(spark, f"{folder}/rows").drop("batch_id")
 
 
 def _latest_records(spark: SparkSession, data_dir: str) -> DataFrame:

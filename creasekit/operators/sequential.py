@@ -47,7 +47,7 @@ def ordered_fold(df: DataFrame, order: list, step: Step, init: dict, out_schema:
     for chunk in range(0 if last is None else last + 1):
         rows = stored.where(F.col(_CHUNK) == chunk).drop(_CHUNK).coalesce(1)
         rows.mapInPandas(_runner(step, state, out_schema), schema) \
-            .write.mode("overwrite").parquet(f"{folder}/output/chunk={chunk}")
+            .write.parquet(f"{folder}/output/chunk={chunk}")
         written = spark.read.parquet(f"{folder}/output/chunk={chunk}")
         state = json.loads(written.where(F.col(_STATE).isNotNull()).select(_STATE).first()[0])
     if last is None:

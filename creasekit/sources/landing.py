@@ -94,7 +94,7 @@ def stage(landing_rows: DataFrame, folder: str) -> DataFrame:
     written table instead of parsing the bodies again for each of them.
     """
     path = f"{folder.rstrip('/')}/parsed"
-    parse_versions(file_versions(landing_rows)).write.mode("overwrite").parquet(path)
+    parse_versions(file_versions(landing_rows)).write.parquet(path)
     return landing_rows.sparkSession.read.parquet(path)
 
 

@@ -3,23 +3,53 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` to ``<folder>/<name>`` (replacing it) and return the stored table.
+    """Write ``df`` to the new folder ``<folder>/<name>`` and return the stored table.
 
-    Spark's commit protocol publishes the files only when the job commits, so a
-    failed write never leaves a half-written table in place.
+    The folder must not exist yet: nothing is ever replaced. Spark's commit
+    protocol publishes the files only when the job commits, so a failed write
+    never leaves a half-written table in place.
     """
     path = f"{folder.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def write_attempt(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Write one batch to ``<folder>/batch_id=<b>/attempt=<new id>``; return the attempt id.
+
+    A batch that is written again (a retry, a replayed micro-batch) lands in a
+    new attempt folder beside the old one; nothing is overwritten or deleted.
+    """
+    attempt = "a" + uuid.uuid4().hex
+    df.write.parquet(f"{folder.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+    return attempt
+
+
+def read_batches(spark, folder: str, committed: DataFrame | None = None) -> DataFrame:
+    """Rows of one committed attempt per batch written by :func:`write_attempt`.
+
+    With ``committed`` (``batch_id``, ``attempt`` pairs) only those attempts are
+    read; otherwise each batch's greatest attempt id, since every attempt of a
+    batch holds the same rows.
+    """
+    from creasekit.operators.lookup import bounded_broadcast
+    rows = spark.read.parquet(folder)
+    chosen = committed
+    if chosen is None:
+        chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(bounded_broadcast(chosen.select("batch_id", "attempt").distinct()),
+                     ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def conform_columns(df: DataFrame, schema) -> DataFrame:
     """``df`` in the column order and types of ``schema``; absent columns are typed NULLs."""
     from pyspark.sql import functions as F

@@ -5,13 +5,14 @@ State lives in one folder:
 * ``plan/run=<r>/batch_id=<b>``: the pending file versions of one run, each
   assigned to a batch in ``modified_ts`` order (written once per run, so a
   batch reads only its own partition instead of rescanning the landing table)
-* ``records/batch_id=<b>``: accepted records of batch ``b``
-* ``ledger/batch_id=<b>``: the file versions of batch ``b``; written last, it
-  is the commit point of the batch
-
-Readers only trust batches that have a ledger entry, so output of a half-done
-batch is never visible, and a restart plans only versions that no committed
-batch holds. Spark's commit protocol publishes each write whole.
+* ``records/batch_id=<b>/attempt=<a>``: accepted records of one attempt at batch ``b``
+* ``ledger/batch_id=<b>/attempt=<a>``: the file versions of that attempt;
+  written last, it is the commit point of the batch
+
+Readers only trust attempts that have a ledger entry, so output of a
+half-done batch is never visible, and a restart plans only versions that no
+committed batch holds. Every write goes to a new folder; nothing is
+overwritten or deleted. Spark's commit protocol publishes each write whole.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creasekit.operators.keys import with_dense_key
 from creasekit.operators.lookup import bounded_broadcast
@@ -77,11 +79,12 @@ def run_batches(spark: SparkSession, landing_rows: DataFrame, state_dir: str,
         if max_batches is not None and done >= max_batches:
             break
         rows = plan.where(F.col("batch_id") == batch_id).drop("batch_id")
-        parsed = landing.stage(rows, f"{state_dir}/parse/batch_id={batch_id}")
-        landing.accepted_records(parsed).write.mode("overwrite").parquet(
-            f"{state_dir}/records/batch_id={batch_id}")
-        rows.select(*landing.VERSION).write.mode("overwrite").parquet(
-            f"{state_dir}/ledger/batch_id={batch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        parsed = landing.stage(rows, f"{state_dir}/parse/batch_id={batch_id}/attempt={attempt}")
+        landing.accepted_records(parsed).write.parquet(
+            f"{state_dir}/records/batch_id={batch_id}/attempt={attempt}")
+        rows.select(*landing.VERSION).write.parquet(
+            f"{state_dir}/ledger/batch_id={batch_id}/attempt={attempt}")
         done += 1
     return done
 
@@ -91,9 +94,12 @@ def committed_records(spark: SparkSession, state_dir: str) -> DataFrame:
     ledger = committed(spark, state_dir)
     if ledger is None:
         return spark.createDataFrame([], RAW)
-    batches = ledger.select("batch_id").distinct()
-    recs = spark.read.schema(RAW.add("batch_id", "long")).parquet(f"{state_dir}/records")
-    return recs.join(bounded_broadcast(batches), "batch_id", "left_semi").drop("batch_id")
+    attempts = ledger.select("batch_id", "attempt").distinct()
+    schema = T.StructType(RAW.fields + [T.StructField("batch_id", T.LongType()),
+                                        T.StructField("attempt", T.StringType())])
+    recs = spark.read.schema(schema).parquet(f"{state_dir}/records")
+    return (recs.join(bounded_broadcast(attempts), ["batch_id", "attempt"], "left_semi")
+                .drop("batch_id", "attempt"))
 
 
 def resume_ingest(spark: SparkSession, raw: DataFrame, landing_rows: DataFrame, state_dir: str,

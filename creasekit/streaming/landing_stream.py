@@ -1,10 +1,11 @@
 """Continuous ingest of landed files with Structured Streaming.
 
 The landing folder is read as a file stream. Every sink is a
-``foreachBatch`` that overwrites ``<out>/batch_id=<b>``: a micro-batch that
-is replayed after a failure rewrites the same rows, so together with the
-checkpoint each batch lands exactly once. Results are read back from the
-sink folders as ordinary tables.
+``foreachBatch`` that writes ``<out>/batch_id=<b>/attempt=<id>``: a
+micro-batch replayed after a failure writes the same rows to a new attempt
+folder, and readers take one attempt per batch, so together with the
+checkpoint each batch counts exactly once and nothing is ever overwritten.
+Results are read back from the sink folders as ordinary tables.
 
 State is kept only where the answer needs it: version keys for the
 de-duplication, and one row per record for the latest-version views. For
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from creasekit.schemas import LANDING
 from creasekit.sources import landing
+from creasekit.sources.layers import read_batches, write_attempt
 
 
 def read_landing_stream(spark: SparkSession, folder: str, pattern: str | None = None,
@@ -31,9 +33,9 @@ def read_landing_stream(spark: SparkSession, folder: str, pattern: str | None =
     return reader.parquet(folder)
 
 
-def _batch_writer(out: str, write):
+def _batch_writer(out: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write(batch, f"{out}/batch_id={batch_id}")
+        write_attempt(batch, out, batch_id)
     return sink
 
 
@@ -56,10 +58,8 @@ def stream_ingest(stream: DataFrame, raw_out: str, quarantine_out: str, checkpoi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        landing.accepted_records(batch).write.mode("overwrite").parquet(
-            f"{raw_out}/batch_id={batch_id}")
-        landing.quarantine(batch).write.mode("overwrite").parquet(
-            f"{quarantine_out}/batch_id={batch_id}")
+        write_attempt(landing.accepted_records(batch), raw_out, batch_id)
+        write_attempt(landing.quarantine(batch), quarantine_out, batch_id)
         batch.unpersist()
 
     run_to_end(parsed, write, checkpoint)
@@ -68,8 +68,7 @@ def stream_ingest(stream: DataFrame, raw_out: str, quarantine_out: str, checkpoi
 def stream_dedupe(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Write each distinct upload-log row once."""
     rows = dedupe_versions(stream).select("file_name", "modified_ts", "file_size", "body")
-    run_to_end(rows, _batch_writer(out, lambda b, p: b.write.mode("overwrite").parquet(p)),
-               checkpoint)
+    run_to_end(rows, _batch_writer(out), checkpoint)
 
 
 def innings_summary(innings: Column) -> Column:
@@ -100,13 +99,12 @@ def stream_latest_records(stream: DataFrame, out: str, checkpoint: str) -> None:
                      innings_summary(F.col("innings")).alias("innings"))
     latest = rec.groupBy("stg_file_name", "stg_file_row_number").agg(
         F.max_by(F.struct("season", "innings", "version"), "version").alias("latest"))
-    run_to_end(latest, _batch_writer(out, lambda b, p: b.write.mode("overwrite").parquet(p)),
-               checkpoint, output_mode="update")
+    run_to_end(latest, _batch_writer(out), checkpoint, output_mode="update")
 
 
 def read_latest_records(spark: SparkSession, out: str) -> DataFrame:
     """The current state of :func:`stream_latest_records`: the last update per record."""
-    log = spark.read.parquet(out)
+    log = read_batches(spark, out)
     return (log.groupBy("stg_file_name", "stg_file_row_number")
                .agg(F.max_by("latest", "batch_id").alias("latest"))
                .select("stg_file_name", "stg_file_row_number", "latest.*"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 
+from creasekit.schemas import RAW
 from creasekit.sources import landing, resumable
 from docs import WORKED_MATCH, body, landing_rows
 
@@ -32,7 +33,7 @@ def test_stop_and_resume_equals_upsert(spark, scratch):
     assert resumable.run_batches(spark, rows, state, batch_size=3, max_batches=1) == 1
     # a stop in the middle of the next batch: its records exist but it was never committed
     half = landing.accepted_records(landing.parse_versions(landing.file_versions(rows)))
-    half.write.mode("overwrite").parquet(f"{state}/records/batch_id=1")
+    half.write.parquet(f"{state}/records/batch_id=1/attempt=astopped")
     assert len(_canon(resumable.committed_records(spark, state))) == 3
     done = resumable.run_batches(spark, rows, state, batch_size=3)
     assert done == 2  # five versions left: batches of 3 and 2
@@ -41,3 +42,5 @@ def test_stop_and_resume_equals_upsert(spark, scratch):
     assert _canon(got) == _canon(expected)
     ledger = resumable.committed(spark, state)
     assert ledger.count() == ledger.dropDuplicates(landing.VERSION).count() == 8
+    assert RAW.fieldNames() == ["meta", "info", "innings", "stg_file_name", "stg_file_row_number",
+                                "stg_file_hashkey", "stg_modified_ts"]

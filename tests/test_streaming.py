@@ -7,6 +7,7 @@ import copy
 from pyspark.sql import functions as F
 
 from creasekit.sources import landing
+from creasekit.sources.layers import read_batches
 from creasekit.streaming import landing_stream
 from docs import WORKED_MATCH, body, landing_rows
 
@@ -25,7 +26,7 @@ def _files(spark):
 
 
 def _drop(spark, folder, name, rows):
-    landing_rows(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+    landing_rows(spark, rows).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
 def test_stream_ingest_restarts_exactly_once(spark, scratch):
@@ -39,7 +40,7 @@ def test_stream_ingest_restarts_exactly_once(spark, scratch):
     _drop(spark, src, "c", files[5:])
     stream = landing_stream.read_landing_stream(spark, src, max_files_per_trigger=1)
     landing_stream.stream_ingest(stream, f"{out}/raw", f"{out}/q", f"{out}/ck")
-    got = spark.read.parquet(f"{out}/raw").drop("batch_id")
+    got = read_batches(spark, f"{out}/raw").drop("batch_id")
     want = landing.accepted_records(landing.parse_versions(landing.file_versions(
         landing_rows(spark, files))))
     key = ["stg_file_name", "stg_file_row_number", "stg_file_hashkey"]
