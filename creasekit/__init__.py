@@ -5,7 +5,7 @@ The package is a set of DataFrame-to-DataFrame functions:
 * ``sources``   reading landed JSON files with lineage, the raw layer, CSV export
 * ``functions`` column expressions shared by several jobs (null tokens, seasons, calendar)
 * ``operators`` general building blocks: dense keys, flattening, bounded lookups, checks
-* ``plans``     the match pipeline: clean layer, dimensions, facts, scorecards, reports
+* ``plans``     the match jobs: clean layer, dimensions, facts, scorecards, reports
 * ``streaming`` Structured Streaming versions of the landing ingest
 * ``jobs``      one function per job, ``job(spark, data_dir, ...) -> DataFrame``
 """

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasekit.plans import (clean, dims, models, pipeline, profiles, ratings, scorecards,
+from creasekit.plans import (clean, dims, models, profiles, rebuild, ratings, scorecards,
                              seasons, venues)
 from creasekit.plans.star import Star
 from creasekit.schemas import LINEAGE_COLUMNS, RAW
@@ -288,47 +288,47 @@ def _star_tables(spark: SparkSession, data_dir: str) -> tuple[Star, dict[str, Da
     """Every clean and consumption table, written once under a run folder."""
     star = _star(spark, data_dir, shared=True)
     folder = run_folder(spark, "star")
-    cl = pipeline.build_clean(star.raw, star.rules, folder)
-    return star, {**cl, **pipeline.build_consumption(cl, folder)}
+    cl = rebuild.build_clean(star.raw, star.rules, folder)
+    return star, {**cl, **rebuild.build_consumption(cl, folder)}
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every declared NOT NULL column."""
-    return pipeline.run_checks(_star_tables(spark, data_dir)[1])["not_null"]
+    return rebuild.run_checks(_star_tables(spark, data_dir)[1])["not_null"]
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that occur more than once."""
-    return pipeline.run_checks(_star_tables(spark, data_dir)[1])["primary_keys"]
+    return rebuild.run_checks(_star_tables(spark, data_dir)[1])["primary_keys"]
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphaned child rows per relation."""
-    return pipeline.run_checks(_star_tables(spark, data_dir)[1])["foreign_keys"]
+    return rebuild.run_checks(_star_tables(spark, data_dir)[1])["foreign_keys"]
 
 
 def conform_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact values outside their declared digit limits or text lengths."""
-    return pipeline.run_checks(_star_tables(spark, data_dir)[1])["declared_schema"]
+    return rebuild.run_checks(_star_tables(spark, data_dir)[1])["declared_schema"]
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of raw, clean and fact tables against their parents."""
     star, t = _star_tables(spark, data_dir)
-    return pipeline.reconcile_counts(star.raw, t)
+    return rebuild.reconcile_counts(star.raw, t)
 
 
 def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ten dimensions and two facts as CSV; rows written per table."""
     _, t = _star_tables(spark, data_dir)
     folder = run_folder(spark, "export")
-    return pipeline.export_star(spark, t, folder)
+    return rebuild.export_star(spark, t, folder)
 
 
 def build_star_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files through raw, clean and consumption layers to the CSV export."""
     rules = venues.load_rules(tables.venue_rules(spark, data_dir))
-    return pipeline.build_star(spark, tables.match_docs(spark, data_dir),
+    return rebuild.build_star(spark, tables.match_docs(spark, data_dir),
                                tables.landing_files(spark, data_dir), rules,
                                run_folder(spark, "star"))
 

@@ -1 +1 @@
-"""General DataFrame operators used by the match pipeline."""
+"""General DataFrame operators used by the match jobs."""
