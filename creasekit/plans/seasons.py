@@ -75,7 +75,7 @@ def season_points_table(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("played"),
         F.count_if(won).alias("won"),
         F.count_if(~no_winner & ~won).alias("lost"),
-        F.count_if(no_winner & (F.col("outcome_result") == "tie")).alias("tied"),
+        F.count_if(F.col("outcome_result") == "tie").alias("tied"),
         F.count_if(no_winner & ~F.coalesce(F.col("outcome_result") == "tie", F.lit(False)))
          .alias("no_result"))
 
