@@ -52,3 +52,19 @@ def test_play_off_ranks_are_limited_before_the_shuffle(spark, sf0001):
 def test_filters_reach_the_scan(spark, sf0001):
     p = plan(jobs.preview_one_file(spark, sf0001, "cricket/json/x.json"))
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,cricket/json/x.json)]" in p
+
+
+def test_oversized_dimension_is_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from creasekit.operators.lookup import bounded_broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = spark.range(0, 1000).select((F.col("id") % 50).alias("k"))
+        dim = spark.range(0, 50).select(F.col("id").alias("k"), F.col("id").alias("v"))
+        small = plan(fact.join(bounded_broadcast(dim, max_rows=100), "k"))
+        large = plan(fact.join(bounded_broadcast(dim, max_rows=10), "k"))
+        assert "BroadcastHashJoin" in small
+        assert "BroadcastHashJoin" not in large
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
