@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
@@ -152,7 +153,7 @@ def slices(batch: pa.RecordBatch, text: int = -1, limit: int = SLICE_BYTES) -> I
         at = to
 
 
-def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:
     """Apply ``kernel`` to slices of ``rows``, whose last column is the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,3 +162,22 @@ def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch
                 yield kernel(part)
 
     return rows.mapInArrow(run, schema)
+
+
+def rewrite_texts(docs: DataFrame, kernel: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]) -> DataFrame:
+    """``docs`` with new texts, in the same columns.
+
+    ``kernel`` gives the new texts and which rows to keep. A column ``n_chars``,
+    where there is one, follows the new text.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(*[F.col(f"`{c}`") for c in others], "text")
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts, keep = kernel(batch.columns[-1])
+        return pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], batch.schema.names).filter(pa.array(keep))
+
+    out = map_texts(rows, run, rows.schema)
+    if "n_chars" in others:
+        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
