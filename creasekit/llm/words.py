@@ -108,11 +108,17 @@ def find_words(texts: Texts, alphabet: tuple[np.ndarray, np.ndarray]) -> Words:
     last = breaks[breaks > 0] - 1
     closes[last] = inside[last]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(1 << max(16, (n - 1).bit_length()))
+    (code,) = span_codes(texts, start, [end], values)
+    return Words(start, end, code, np.searchsorted(start, texts.bounds))
+
+
+def span_codes(texts: Texts, start: np.ndarray, ends: list[np.ndarray], values: np.ndarray) -> list[np.ndarray]:
+    """A hash of the bytes from each ``start`` to its place in each of ``ends``."""
+    n = len(texts.data)
+    up, down = _powers(1 << max(16, n.bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(values[texts.data] * up[:n], out=sums[1:])
-    code = mix((sums[end] - sums[start]) * down[start])
-    return Words(start, end, code, np.searchsorted(start, texts.bounds))
+    return [mix((sums[end] - sums[start]) * down[start]) for end in ends]
 
 
 def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
