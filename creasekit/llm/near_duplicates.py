@@ -219,3 +219,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     own = F.coalesce("component_id", "doc_id")
     columns = ["doc_id", "n_shingles", own.alias("component_id"), (own == F.col("doc_id")).alias("kept")]
     return full.select(*columns).union(empty.select(*columns))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each component, the one with the smallest id, in the same columns.
+
+    Of rows that repeat an id, one with the greatest text stays. Rows without an id
+    stay.
+    """
+    found = near_duplicates(docs, width, percent)
+    folder = run_folder(docs.sparkSession, "near-duplicates")
+    dropped = write_table(found.where("NOT kept").select("doc_id").distinct(), folder, "dropped")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    again = write_table(found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+                        .select("doc_id"), folder, "repeated")
+    if again.isEmpty():
+        return kept
+    one = (kept.join(again, "doc_id", "left_semi").groupBy("doc_id")
+           .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in docs.columns]), F.coalesce("text", F.lit(""))).alias("row")))
+    return kept.join(again, "doc_id", "left_anti").select(*kept.columns).union(one.select("row.*"))

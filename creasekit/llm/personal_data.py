@@ -151,35 +151,48 @@ def _candidates(text: str) -> list[dict]:
     return sorted(spans, key=lambda s: (s["start"], s["kind"]))
 
 
+#: Bytes without which a text has no candidate.
 _MARKS = np.isin(np.arange(256), list(b"@0123456789"))
 
 
-def find_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the sorted private ``spans`` (start, kind, end) of every row of ``docs``.
-
-    Positions count code points. ``kind`` is an index into ``KINDS``. NULL and
-    empty texts have no spans, and repeated rows are each returned.
-    """
+def _candidate_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the candidate spans of every row, stored."""
     shape = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64()),
                                 ("pattern", pa.int64())]))
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, column = batch.columns
-        texts = W.as_texts(column)
-        marked = W.per_text(_MARKS[texts.data], texts.bounds) > 0
-        spans = [_candidates(column[i].as_py()) if some else [] for i, some in enumerate(marked)]
-        return pa.RecordBatch.from_arrays([ids, pa.array(spans, shape)], ["doc_id", "spans"])
-
-    rows = write_table(
-        W.map_texts(docs.select(F.col("doc_id").cast("long"), "text"), kernel,
-                    "doc_id long, spans array<struct<start: long, kind: long, end: long, pattern: long>>"),
-        run_folder(docs.sparkSession, "personal-data"), "candidates")
+        return pa.RecordBatch.from_arrays([ids, pa.array(_marked_spans(column), shape)], ["doc_id", "spans"])
+
+    rows = W.map_texts(docs.select(F.col("doc_id").cast("long"), "text"), kernel,
+                       "doc_id long, spans array<struct<start: long, kind: long, end: long, pattern: long>>")
+    return write_table(rows, run_folder(docs.sparkSession, "personal-data"), "candidates")
+
+
+def _marked_spans(column: pa.Array) -> list[list[dict]]:
+    texts = W.as_texts(column)
+    marked = W.per_text(_MARKS[texts.data], texts.bounds) > 0
+    return [_candidates(column[i].as_py()) if some else [] for i, some in enumerate(marked)]
+
+
+def _private_patterns(rows: DataFrame) -> list[int]:
+    """The vote patterns that are more likely private than not, learned from all candidates."""
     counts = (rows.select(F.explode("spans.pattern").alias("pattern")).where("pattern >= 0")
               .groupBy("pattern").count().orderBy("pattern").collect())  # at most 8 * 3^4 patterns
-    private = []
-    if counts:
-        codes, sizes = np.array(counts, np.int64).T
-        private = codes[learn_private(codes, sizes) >= 0.5].tolist()
+    if not counts:
+        return []
+    codes, sizes = np.array(counts, np.int64).T
+    return codes[learn_private(codes, sizes) >= 0.5].tolist()
+
+
+def find_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the sorted private ``spans`` (start, kind, end) of every row of ``docs``.
+
+    Positions count code points. ``kind`` is an index into ``KINDS``. NULL and
+    empty texts have no spans, and repeated rows are each returned.
+    """
+    rows = _candidate_rows(docs)
+    private = _private_patterns(rows)
     return rows.select("doc_id", F.transform(
         F.filter("spans", lambda s: (s["pattern"] < 0) | s["pattern"].isin(private)),
         lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))).alias("spans"))
@@ -188,28 +201,25 @@ def find_spans(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every private span replaced by its kind, as in ``<email>``, in the same columns.
 
-    Of spans that overlap, the first is replaced and the others with it.
+    Spans that overlap are replaced together, by the kind of the first. Texts
+    without a span stay as they are, NULL included.
     """
-    # The spans are found first, and joined by a number of the row that both sides store.
-    folder = run_folder(docs.sparkSession, "redacted")
-    numbered = write_table(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                                       F.monotonically_increasing_id().alias("doc_id")), folder, "numbered")
-    found = find_spans(numbered.select("doc_id", F.col("row.text").alias("text"))).where(F.size("spans") > 0)
-    rows = numbered.join(found, "doc_id", "left")
-    cut = F.aggregate(
-        "spans", F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        lambda so_far, s: F.when(s["start"] < so_far["at"], F.struct(
-            so_far["done"].alias("done"), F.greatest(so_far["at"], s["end"]).alias("at"))).otherwise(F.struct(
-                F.concat(so_far["done"], F.substring("row.text", so_far["at"] + 1, s["start"] - so_far["at"]), F.lit("<"),
-                         F.element_at(F.array(*map(F.lit, KINDS)), (s["kind"] + 1).cast("int")), F.lit(">")).alias("done"),
-                s["end"].alias("at"))),
-        lambda end: F.concat(end["done"], F.substring("row.text", end["at"] + 1, F.char_length("row.text"))))
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(cut)
-    new = {"text": text}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(
-            F.char_length(text).cast(docs.schema["n_chars"].dataType))
-    return rows.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    private = {-1, *_private_patterns(_candidate_rows(docs))}
+
+    def kernel(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        texts = column.to_pylist()
+        for i, spans in enumerate(_marked_spans(column)):
+            spans = [s for s in spans if s["pattern"] in private]
+            if spans:
+                parts, at = [], 0
+                for s in spans:
+                    if s["start"] >= at:
+                        parts += [texts[i][at:s["start"]], f"<{KINDS[s['kind']]}>"]
+                    at = max(at, s["end"])
+                texts[i] = "".join([*parts, texts[i][at:]])
+        return pa.array(texts, column.type), np.ones(len(texts), bool)
+
+    return W.rewrite_texts(docs, kernel)
 
 
 def summarize(docs: DataFrame) -> DataFrame:

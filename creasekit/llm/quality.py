@@ -29,6 +29,7 @@ _CONTINUES = (np.arange(256) & 0xC0) == 0x80
 _WORD_BYTE = W.SPACED[0]
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_NAMES = [m.split()[0] for m in MEASURES.split(", ")]
 
 
 def _repeated(group: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,27 +83,52 @@ def judge_hosts(documents: DataFrame) -> DataFrame:
             .select("host", shrunk.alias("host_rate"), (shrunk > MAX_HOST_RATE).alias("host_rejected")))
 
 
+def _measured(docs: DataFrame, host: str) -> DataFrame:
+    """``doc_id``, ``host``, the measures and ``base_failed`` of every row, stored."""
+
+    def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, hosts, texts = batch.columns
+        return pa.RecordBatch.from_arrays([ids, hosts, *map(pa.array, measure(texts))], ["doc_id", "host", *_NAMES])
+
+    rows = docs.select(F.col("doc_id").cast("long"), _host(host), "text")
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    return write_table(W.map_texts(rows, kernel, f"doc_id long, host string, {MEASURES}")
+                       .withColumn("base_failed", failed), run_folder(docs.sparkSession, "quality"), "measures")
+
+
+def _host(column: str):
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("host")
+
+
+def _verdicts(measured: DataFrame) -> DataFrame:
+    return write_table(judge_hosts(measured.select("host", F.col("base_failed").alias("failed"))),
+                       run_folder(measured.sparkSession, "quality"), "hosts")
+
+
 def score(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measures and verdict of every row of ``docs`` (``doc_id``, ``text`` and ``host``).
 
-    Returns ``doc_id``, the measures, ``base_failed``, ``host``, ``host_rate`` and
-    ``kept``. A NULL or empty text has no words and fails. Rows with a NULL host
-    count as one host. Repeated rows are each measured and returned; further
+    Returns ``doc_id``, the measures, ``base_failed``, ``kept``, ``host`` and
+    ``host_rate``. A NULL or empty text has no words and fails. Rows with a NULL
+    host count as one host. Repeated rows are each measured and returned; further
     columns are ignored, and an empty table gives an empty result.
     """
-
-    def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, hosts, texts = batch.columns
-        return pa.RecordBatch.from_arrays([ids, hosts, *map(pa.array, measure(texts))],
-                                          ["doc_id", "host", *MEASURES.replace(" long", "").split(", ")])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")), "text")
-    measured = W.map_texts(rows, kernel, f"doc_id long, host string, {MEASURES}").withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    folder = run_folder(docs.sparkSession, "quality")
-    stored = write_table(measured, folder, "measures")
-    hosts = write_table(judge_hosts(stored.select("host", F.col("base_failed").alias("failed"))), folder, "hosts")
-    return (stored.join(hosts, "host", "left")
+    measured = _measured(docs, host)
+    return (measured.join(_verdicts(measured), "host", "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
-            .select("doc_id", *MEASURES.replace(" long", "").split(", "), "base_failed", "kept", "host", "host_rate"))
+            .select("doc_id", *_NAMES, "base_failed", "kept", "host", "host_rate"))
+
+
+def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that pass, as by :func:`score`, in the same columns.
+
+    Texts are measured again instead of joined with their verdicts, so they don't
+    move between tasks.
+    """
+    rejected = _verdicts(_measured(docs, host)).where("host_rejected").select(F.col("host").alias("__host"))
+
+    def kernel(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        n_words, *_, n_repeated = measure(column)
+        return column, (n_words >= MIN_WORDS) & (100 * n_repeated <= MAX_REPEATED_PERCENT * n_words)
+
+    return W.rewrite_texts(docs.join(rejected, _host(host) == F.col("__host"), "left_anti"), kernel)
