@@ -1,7 +1,7 @@
 """Words and word windows of many texts at once, as numpy arrays.
 
 Operators that compare texts by their words share one way to read them: a task
-takes its Arrow batches in slices of a few megabytes, marks word bytes with a
+takes its Arrow batches in slices of a megabyte, marks word bytes with a
 lookup table, and hashes every word and every window of consecutive words with
 array arithmetic. Texts are processed whole; a slice is larger than the limit
 only when a single text is.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.default_rng(20_240_229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -77,7 +77,7 @@ def as_texts(column: pa.Array) -> Texts:
     return Texts(data[bounds[0]:bounds[-1]], bounds - bounds[0])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_MULTIPLIER, -1, 1 << 64)
     steps = np.full((2, size), [[_MULTIPLIER], [inverse]], np.uint64)
@@ -115,7 +115,7 @@ def find_words(texts: Texts, alphabet: tuple[np.ndarray, np.ndarray]) -> Words:
 def span_codes(texts: Texts, start: np.ndarray, ends: list[np.ndarray], values: np.ndarray) -> list[np.ndarray]:
     """A hash of the bytes from each ``start`` to its place in each of ``ends``."""
     n = len(texts.data)
-    up, down = _powers(1 << max(16, n.bit_length()))
+    up, down = _powers(1 << max(21, n.bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(values[texts.data] * up[:n], out=sums[1:])
     return [mix((sums[end] - sums[start]) * down[start]) for end in ends]
