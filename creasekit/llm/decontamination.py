@@ -104,46 +104,60 @@ def _blocks(benchmark: DataFrame, width: int):
         yield spark.sparkContext.broadcast(_grams(block.toArrow()))
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """How much of each document consists of benchmark passages.
+def _marked(rows: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """``rows`` (some columns and ``text``, the last) with ``n_words``, ``spans`` and ``items`` before the text.
 
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``; other columns are ignored. Returns for every row ``doc_id``,
-    ``n_words``, ``n_hit`` (words inside a window of an item) and ``items`` (the
-    sorted ids, as strings, of the items with such windows). NULL, empty and
-    wordless texts have no words; items without an id are ignored; repeated rows
-    are each returned.
+    ``spans`` lists the first word and the end of every stretch of words in benchmark
+    windows, one after another.
     """
+    others = rows.columns[:-1]
+    names = [*others, "n_words", "spans", "items", "text"]
 
     def scan(rows: DataFrame, grams) -> DataFrame:
         def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids, spans, before, column = batch.columns
+            *given, _, spans, before, column = batch.columns
             texts = W.as_texts(column)
             words = W.find_words(texts, W.ALPHANUMERIC_LOWER)
             hit, items = _hits(texts, words, grams.value)
             for first, old in zip(words.first, spans.to_pylist()):
                 for a, b in zip(old[::2], old[1::2]):
                     hit[first + a:first + b] = True
-            spans = []
-            for a, b in zip(words.first[:-1], words.first[1:]):
-                edge = np.flatnonzero(np.diff(hit[a:b].astype(np.int8), prepend=0, append=0))
-                spans.append(edge.tolist())
+            spans = [np.flatnonzero(np.diff(hit[a:b].astype(np.int8), prepend=0, append=0)).tolist()
+                     for a, b in zip(words.first[:-1], words.first[1:])]
             items = [sorted(new.union(old)) for new, old in zip(items, before.to_pylist())]
             return pa.RecordBatch.from_arrays(
-                [ids, pa.array(words.counts), pa.array(spans, pa.list_(pa.int64())),
-                 pa.array(items, pa.list_(pa.string())), column], ["doc_id", "n_words", "spans", "items", "text"])
+                [*given, pa.array(words.counts), pa.array(spans, pa.list_(pa.int64())),
+                 pa.array(items, pa.list_(pa.string())), column], names)
 
-        return W.map_texts(rows.select("doc_id", "spans", "items", "text"), kernel,
-                           "doc_id long, n_words long, spans array<long>, items array<string>, text string")
+        return W.map_texts(rows, kernel, rows.schema)
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.expr("cast(array() as array<bigint>)").alias("spans"),
+    rows = rows.select(*others, F.lit(0).cast("long").alias("n_words"), F.expr("cast(array() as array<bigint>)").alias("spans"),
                        F.expr("cast(array() as array<string>)").alias("items"), "text")
-    folder = run_folder(docs.sparkSession, "passages")
+    folder = run_folder(rows.sparkSession, "passages")
     for k, grams in enumerate(_blocks(benchmark, width)):
         # Between blocks the rows are stored, so that one block at a time is in memory.
         rows = scan(rows if k == 0 else write_table(rows, folder, f"block-{k}"), grams)
-    length = F.aggregate("spans", F.lit(0).cast("long"), lambda total, edge: edge - total)
-    return rows.select("doc_id", "n_words", length.alias("n_hit"), "items")
+    return rows
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
+    """How much of each document consists of benchmark passages.
+
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
+    ``text``; other columns are ignored. Returns for every row ``doc_id``,
+    ``n_words``, ``n_hit`` (words inside a window of an item) and ``items`` (the
+    sorted ids, as strings, of the items with such windows). NULL, empty and
+    wordless texts have no words; items without an id are ignored; repeated rows
+    are each returned.
+    """
+    rows = _marked(docs.select(F.col("doc_id").cast("long"), "text"), benchmark, width)
+    return rows.select("doc_id", "n_words", _length("spans").alias("n_hit"), "items")
+
+
+def _length(spans: str):
+    """The words in all spans: every end minus its beginning."""
+    return F.aggregate(F.transform(spans, lambda edge, k: F.when(k % 2 == 1, edge).otherwise(-edge)),
+                       F.lit(0).cast("long"), lambda total, edge: total + edge)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -153,28 +167,27 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW)
     share ``DROP_SHARE`` or more is left out. Documents without a passage keep
     their text as it is, NULL included.
     """
-
-    def cut(grams):
-        def kernel(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-            texts = W.as_texts(column)
-            words = W.find_words(texts, W.ALPHANUMERIC_LOWER)
-            hit, _ = _hits(texts, words, grams.value)
-            found = W.per_text(hit, words.first)
-            out = column.to_pylist()
-            for i in np.flatnonzero(found):
-                at, pieces = texts.bounds[i], []
-                a, b = words.first[i], words.first[i + 1]
-                edge = a + np.flatnonzero(np.diff(hit[a:b].astype(np.int8), prepend=0, append=0))
-                for first, end in zip(edge[::2], edge[1::2]):
-                    pieces.append(texts.data[at:words.start[first]].tobytes())
-                    at = words.end[end - 1]
-                pieces.append(texts.data[at:texts.bounds[i + 1]].tobytes())
-                out[i] = b"".join(pieces).decode()
-            return pa.array(out, column.type), (found == 0) | (found < DROP_SHARE * words.counts)
-
-        return kernel
-
-    folder = run_folder(docs.sparkSession, "decontaminated")
-    for k, grams in enumerate(_blocks(benchmark, width)):
-        docs = W.rewrite_texts(docs if k == 0 else write_table(docs, folder, f"block-{k}"), cut(grams))
-    return docs
+    others = [c for c in docs.columns if c != "text"]
+    row = F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, spans, column = batch.columns
+        out, spans = column.to_pylist(), spans.to_pylist()
+        some = [i for i, edges in enumerate(spans) if edges]
+        texts = W.as_texts(column.take(pa.array(some, pa.int64())))
+        words = W.find_words(texts, W.ALPHANUMERIC_LOWER)
+        for k, i in enumerate(some):
+            at, pieces, first = texts.bounds[k], [], words.first[k]
+            for a, b in zip(spans[i][::2], spans[i][1::2]):
+                pieces.append(texts.data[at:words.start[first + a]].tobytes())
+                at = words.end[first + b - 1]
+            out[i] = b"".join([*pieces, texts.data[at:texts.bounds[k + 1]].tobytes()]).decode()
+        return pa.RecordBatch.from_arrays([row, pa.array(out, column.type)], ["row", "text"])
+
+    rows = _marked(docs.select(row, "text"), benchmark, width)
+    kept = rows.where((F.size("spans") == 0) | (_length("spans") < DROP_SHARE * F.col("n_words")))
+    rows = W.map_texts(kept.select("row", "spans", "text"), cut, rows.select("row", "text").schema)
+    new = {"text": F.col("text")}
+    if "n_chars" in others:
+        new["n_chars"] = F.coalesce(F.char_length("text").cast(docs.schema["n_chars"].dataType), F.col("row.n_chars"))
+    return rows.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
