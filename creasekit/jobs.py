@@ -12,37 +12,53 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creasekit.operators import quality
 from creasekit.plans import (clean, dims, models, profiles, rebuild, ratings, scorecards,
                              seasons, venues)
 from creasekit.plans.star import Star
-from creasekit.schemas import LINEAGE_COLUMNS, RAW
+from creasekit.schemas import LINEAGE_COLUMNS, RAW, REQUIRED_COLUMNS
 from creasekit.session import run_folder
 from creasekit.sources import landing, resumable, tables
 from creasekit.sources.layers import append_table, read_batches, write_table
 from creasekit.streaming import landing_stream
 
 
+log = logging.getLogger(__name__)
+
+#: Files of the upload log that one micro-batch takes in, so that a backlog comes in parts.
+MAX_FILES_PER_TRIGGER = 1_000
+
+
 def _star(spark: SparkSession, data_dir: str, shared: bool = False) -> Star:
     raw = tables.match_docs(spark, data_dir)
     rules = venues.load_rules(tables.venue_rules(spark, data_dir))
     return Star(raw, rules, shared=shared)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table, check its required columns on what was written, and return that."""
+    table = write_table(df, run_folder(df.sparkSession, "tables"), name)
+    if name in REQUIRED_COLUMNS:
+        for row in quality.check_not_null({name: table}, REQUIRED_COLUMNS).where("nulls > 0").collect():
+            log.warning("%s: %d rows have no %s", name, row.nulls, row.column_name)
+    return table
+
+
 # ----------------------------------------------------------------- clean layer
 
 def clean_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean match table, one numbered row per raw record."""
-    return _star(spark, data_dir).matches
+    return _stored(_star(spark, data_dir).matches, "clean_match_details")
 
 
 def clean_player_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match, team and listed player."""
-    return _star(spark, data_dir).rosters
+    return _stored(_star(spark, data_dir).rosters, "clean_player_rosters")
 
 
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ball, extra kind and wicket."""
-    return _star(spark, data_dir).deliveries
+    return _stored(_star(spark, data_dir).deliveries, "clean_deliveries")
 
 
 # ------------------------------------------------------------------ dimensions
@@ -76,13 +92,23 @@ def venue_dim_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- facts
 
 def match_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per played match with dimension keys and side measures."""
-    return _star(spark, data_dir).match_fact
+    """One row per played match with dimension keys and side measures.
+
+    Every key comes out of an inner join with its dimension, so it has a parent row.
+    """
+    return _stored(_star(spark, data_dir).match_fact, "match_fact")
 
 
 def delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery rows keyed to team and players by name and season."""
-    return _star(spark, data_dir).delivery_fact
+    """Delivery rows keyed to team and players by name and season.
+
+    The lookup can match several players, so the fact may have more rows than the
+    deliveries; the surplus is logged.
+    """
+    star = _star(spark, data_dir)
+    fact = _stored(star.delivery_fact, "delivery_fact")
+    log.info("delivery_fact has %d rows more than the clean deliveries", fact.count() - star.deliveries.count())
+    return fact
 
 
 def delivery_fact_team_aware(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,16 +383,20 @@ def upsert_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer with re-delivered files replaced by their latest records."""
     folder = run_folder(spark, "raw")
     parsed = landing.stage(tables.landing_files(spark, data_dir), folder)
-    merged = landing.upsert(tables.match_docs(spark, data_dir), landing.accepted_records(parsed))
+    merged = landing.upsert(tables.match_docs(spark, data_dir), landing.accepted_records(parsed), parsed)
     return write_table(merged, folder, "match_docs")
 
 
-def resume_ingest_after_stop(spark: SparkSession, data_dir: str, batch_size: int = 50) -> DataFrame:
-    """Batch-wise ingest with a durable ledger, run to the end from its state folder."""
-    state = run_folder(spark, "resumable")
+def resume_ingest_after_stop(spark: SparkSession, data_dir: str, batch_size: int = 50,
+                             state: str | None = None) -> DataFrame:
+    """Batch-wise ingest with a durable ledger, run to the end from its state folder.
+
+    Pass the ``state`` folder of a stopped run to go on where it stopped.
+    """
+    state = state or run_folder(spark, "resumable")
     merged = resumable.resume_ingest(spark, tables.match_docs(spark, data_dir),
                                      tables.landing_files(spark, data_dir), state, batch_size)
-    return write_table(merged, state, "raw")
+    return write_table(merged, run_folder(spark, "resumed"), "raw")
 
 
 def preview_one_file(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
@@ -389,12 +419,16 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table (a file or a folder of files) read as a stream."""
-    return landing_stream.read_landing_stream(spark, tables.table_path(data_dir, "landing_files"))
+    return landing_stream.read_landing_stream(spark, tables.table_path(data_dir, "landing_files"),
+                                              max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+
 
+def stream_ingest_landing_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Landed files ingested as a stream; the accepted records written so far.
 
-def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed files ingested as a stream; the accepted records written so far."""
-    folder = run_folder(spark, "stream_ingest")
+    Pass the ``folder`` of an earlier run to take in only what has landed since.
+    """
+    folder = folder or run_folder(spark, "stream_ingest")
     landing_stream.stream_ingest(_landing_stream(spark, data_dir), f"{folder}/raw",
                                  f"{folder}/quarantine", f"{folder}/checkpoint")
     return read_batches(spark, f"{folder}/raw").drop("batch_id")

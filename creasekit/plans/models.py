@@ -91,7 +91,7 @@ def over_states(raw: DataFrame) -> DataFrame:
     b = seasons.current_balls(raw, "season", balls=("runs", "wickets")).where(F.col("innings_no") == 1)
     per_over = b.groupBy("stg_file_name", "stg_file_row_number", "season", "over").agg(
         F.coalesce(F.sum("total"), F.lit(0)).alias("runs"),
-        F.sum(F.coalesce(F.size("wickets"), F.lit(0))).alias("wkts"))
+        F.sum(F.coalesce(F.array_size("wickets"), F.lit(0))).alias("wkts"))
     w = Window.partitionBy("stg_file_name", "stg_file_row_number").orderBy("over")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

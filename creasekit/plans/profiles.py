@@ -59,14 +59,14 @@ def optional_path_profile(raw: DataFrame) -> DataFrame:
     """Per season: rows lacking optional fields or holding several values."""
     i = "info."
     has_ball = F.exists(F.col("innings"), lambda inn: F.exists(
-        inn["overs"], lambda o: F.coalesce(F.size(o["deliveries"]), F.lit(0)) > 0))
+        inn["overs"], lambda o: F.coalesce(F.array_size(o["deliveries"]), F.lit(0)) > 0))
     no_balls = ~F.coalesce(has_ball, F.lit(False))
     return raw.groupBy(F.col(i + "season").alias("season")).agg(
         F.count(F.lit(1)).alias("matches"),
-        F.count_if(F.coalesce(F.size(i + "officials.tv_umpires"), F.lit(0)) == 0).alias("no_tv_umpire"),
+        F.count_if(F.coalesce(F.array_size(i + "officials.tv_umpires"), F.lit(0)) == 0).alias("no_tv_umpire"),
         F.count_if(null_if_token(F.col(i + "city")).isNull()).alias("no_city"),
-        F.count_if(F.coalesce(F.size(i + "officials.umpires"), F.lit(0)) < 2).alias("one_umpire"),
-        F.count_if(F.coalesce(F.size(i + "officials.match_referees"), F.lit(0)) > 1).alias("many_referees"),
+        F.count_if(F.coalesce(F.array_size(i + "officials.umpires"), F.lit(0)) < 2).alias("one_umpire"),
+        F.count_if(F.coalesce(F.array_size(i + "officials.match_referees"), F.lit(0)) > 1).alias("many_referees"),
         F.count_if(no_balls).alias("no_deliveries"),
         F.count_if(F.col(i + "outcome.winner").isNull()).alias("no_winner"))
 

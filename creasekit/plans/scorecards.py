@@ -35,7 +35,7 @@ def is_legal():
 
 def credited_wickets():
     """Number of the ball's wickets credited to the bowler."""
-    return F.coalesce(F.size(F.filter(F.col("wickets"),
+    return F.coalesce(F.array_size(F.filter(F.col("wickets"),
                                       lambda w: ~F.coalesce(w["kind"].isin(*NOT_BOWLER_WICKETS),
                                                             F.lit(False)))), F.lit(0))
 
@@ -126,7 +126,7 @@ def cumulative_score_by_over(balls: DataFrame) -> DataFrame:
     """Runs in each over and the running score and wickets at its end."""
     per_over = balls.groupBy(*INNINGS, "over").agg(
         F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("over_runs"),
-        F.sum(F.coalesce(F.size("wickets"), F.lit(0))).cast("long").alias("__w"))
+        F.sum(F.coalesce(F.array_size("wickets"), F.lit(0))).cast("long").alias("__w"))
     w = (Window.partitionBy(*INNINGS).orderBy(F.col("over").asc_nulls_last())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per_over.select(*INNINGS, "over", "over_runs",
@@ -150,7 +150,7 @@ def innings_totals(balls: DataFrame) -> DataFrame:
     return balls.groupBy(*INNINGS).agg(
         F.max("team_name").alias("team"),
         F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total"),
-        F.sum(F.coalesce(F.size(F.filter("wickets", lambda w: ~F.coalesce(
+        F.sum(F.coalesce(F.array_size(F.filter("wickets", lambda w: ~F.coalesce(
             w["kind"] == "retired hurt", F.lit(False)))), F.lit(0))).cast("long").alias("wickets"))
 
 
@@ -180,7 +180,7 @@ def innings_outline(match: DataFrame) -> DataFrame:
     return match.select("match_number", F.posexplode("innings").alias("__p", "__i")).select(
         "match_number", (F.col("__p") + 1).alias("innings_no"),
         F.col("__i.team").alias("team"),
-        F.coalesce(F.size("__i.overs"), F.lit(0)).alias("overs"),
+        F.coalesce(F.array_size("__i.overs"), F.lit(0)).alias("overs"),
         F.coalesce(F.aggregate(F.col("__i.overs"), F.lit(0),
-                               lambda acc, o: acc + F.coalesce(F.size(o["deliveries"]), F.lit(0))),
+                               lambda acc, o: acc + F.coalesce(F.array_size(o["deliveries"]), F.lit(0))),
                    F.lit(0)).alias("deliveries"))

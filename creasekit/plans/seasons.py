@@ -254,7 +254,7 @@ def runs_rollup_season_team(raw: DataFrame) -> DataFrame:
 def bowler_batter_matchups(raw: DataFrame) -> DataFrame:
     """Balls, runs and credited dismissals for every bowler and batter who met."""
     b = current_balls(raw, balls=("bowler", "batter", "runs", "extras", "wickets"))
-    dismissed = F.coalesce(F.size(F.filter("wickets", lambda w: (w["player_out"] == F.col("batter"))
+    dismissed = F.coalesce(F.array_size(F.filter("wickets", lambda w: (w["player_out"] == F.col("batter"))
                                            & ~F.coalesce(w["kind"].isin(*NOT_BOWLER_WICKETS),
                                                          F.lit(False)))), F.lit(0))
     return b.groupBy("bowler", "batter").agg(

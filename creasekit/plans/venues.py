@@ -1,22 +1,21 @@
 """Rule-driven repair of venue and city names.
 
 Rules come from a small table (``rule_id``, ``rule_kind``, ``match_venue``,
-``match_city``, ``new_value``). They are read once on the driver, checked for
-size, and turned into one chain of column expressions that Catalyst collapses
-into a single projection, so the repair costs one pass over the matches.
+``match_city``, ``new_value``). Consecutive rules of a kind are folded over the
+value as one array, so the plan doesn't grow with the number of rules and the
+repair costs one pass over the matches.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# More rules than this is not a rule table but data; refuse it.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -32,14 +31,12 @@ class Step:
     label: str
     target: str  # "venue" or "city"
     apply: Callable[[Column, Column], Column]
+    rule: Rule | None = None
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read the rule table, ordered by ``rule_id``."""
-    rows = (rules.select("rule_id", "rule_kind", "match_venue", "match_city", "new_value")
-                 .limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} venue rules")
+    rows = rules.select("rule_id", "rule_kind", "match_venue", "match_city", "new_value").collect()
     return sorted((Rule(r.rule_id, r.rule_kind, r.match_venue, r.match_city, r.new_value)
                    for r in rows), key=lambda r: r.rule_id)
 
@@ -51,15 +48,15 @@ def repair_steps(rules: list[Rule]) -> list[Step]:
                   lambda v, c: F.split_part(v, F.lit(","), F.lit(1)))]
     for r in rules:
         if r.kind == "venue_alias":
-            steps.append(Step(str(r.rule_id), "venue", _venue_alias(r)))
+            steps.append(Step(str(r.rule_id), "venue", _venue_alias(r), r))
     for r in rules:
         if r.kind == "city_alias":
-            steps.append(Step(str(r.rule_id), "city", _city_alias(r)))
+            steps.append(Step(str(r.rule_id), "city", _city_alias(r), r))
     steps.append(Step("trim_venue", "venue", lambda v, c: F.trim(v)))
     steps.append(Step("trim_city", "city", lambda v, c: F.trim(c)))
     for r in rules:
         if r.kind == "city_for_venue":
-            steps.append(Step(str(r.rule_id), "city", _city_for_venue(r)))
+            steps.append(Step(str(r.rule_id), "city", _city_for_venue(r), r))
     return steps
 
 
@@ -84,15 +81,29 @@ def apply_repair(df: DataFrame, steps: list[Step], venue: str = "venue",
                  city: str = "city") -> DataFrame:
     """Rewrite the ``venue`` and ``city`` columns of ``df`` by every step.
 
-    Each step is its own projection over named columns, so no expression is
-    copied into the next one and the plan stays linear in the number of rules.
+    Rules of one kind that follow each other are applied by one expression.
     """
-    for s in steps:
-        target = venue if s.target == "venue" else city
-        df = df.withColumn(target, s.apply(F.col(venue), F.col(city)))
+    for _, group in groupby(steps, key=lambda s: s.rule.kind if s.rule else s.label):
+        group = list(group)
+        target = venue if group[0].target == "venue" else city
+        rules = [s.rule for s in group if s.rule]
+        new = _fold(rules, F.col(venue), F.col(city)) if rules else group[0].apply(F.col(venue), F.col(city))
+        df = df.withColumn(target, new)
     return df
 
 
+def _fold(rules: list[Rule], venue: Column, city: Column) -> Column:
+    """The value after all ``rules``, which are of one kind and apply in order."""
+    table = F.from_json(F.lit(json.dumps([[r.match_venue, r.match_city, r.new_value] for r in rules])),
+                        "array<array<string>>")
+    if rules[0].kind == "venue_alias":
+        return F.aggregate(table, venue, lambda v, r: F.when(v == r[0], r[2]).otherwise(v))
+    if rules[0].kind == "city_alias":
+        return F.aggregate(table, city, lambda c, r: F.when(c == r[1], r[2]).otherwise(c))
+    return F.aggregate(table, city, lambda c, r: F.when(
+        (venue == r[0]) & (r[1].isNull() | (c == r[1])), r[2]).otherwise(c))
+
+
 def count_step_changes(df: DataFrame, steps: list[Step], venue: str = "venue",
                        city: str = "city") -> DataFrame:
     """One row per step with the number of rows whose value the step changed.

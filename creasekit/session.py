@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.checkpoint.compress": "true",
+    # Streams remember every file version; RocksDB keeps that on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -43,6 +43,20 @@ def file_versions(landing: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(VERSION)
 
 
+def parse_whole(body: Column) -> Column:
+    """The JSON value that makes up all of ``body``, as a variant; NULL if it is anything else.
+
+    Spark's parser stops after the first value and ignores what follows. The body
+    is therefore parsed as a member of an object that ends in a key of its own: if
+    anything follows the value, the object is broken or that key is missing.
+    """
+    seal = content_key(body)
+    framed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"seal":"'), seal, F.lit('"}')))
+    whole = ((F.try_variant_get(framed, "$.seal", "string") == seal)
+             & (F.size(F.map_keys(F.try_variant_get(framed, "$", "map<string,variant>"))) == 2))
+    return F.when(whole, F.try_variant_get(framed, "$.body", "variant"))
+
+
 def _records(v: Column) -> Column:
     """The records of a parsed body: the elements of an outer array, or the body."""
     arr = F.try_variant_get(v, "$", "array<variant>")
@@ -64,7 +78,7 @@ def parse_versions(versions: DataFrame) -> DataFrame:
     body), ``status`` (accepted, missing_root or unparseable) and the typed
     ``meta``, ``info`` and ``innings`` with ``""`` and ``"null"`` leaves as NULL.
     """
-    parsed = versions.withColumn("__v", F.try_parse_json("body"))
+    parsed = versions.withColumn("__v", parse_whole(F.col("body")))
     recs = parsed.select(*VERSION, "body", (F.col("__v").isNull()).alias("__bad"),
                          F.posexplode_outer(_records(F.col("__v"))).alias("__pos", "__rec"))
     r = F.col("__rec")
@@ -132,25 +146,29 @@ def ingest_counts(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == UNPARSEABLE).alias("files_unparseable"))
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
-    """Records of each file name's latest version (greatest time, then content key)."""
-    best = (records.groupBy("stg_file_name")
-                   .agg(F.max(F.struct("stg_modified_ts", "stg_file_hashkey")).alias("__b"))
-                   .select("stg_file_name", F.col("__b.stg_modified_ts").alias("stg_modified_ts"),
-                           F.col("__b.stg_file_hashkey").alias("stg_file_hashkey")))
+def latest_versions(records: DataFrame, versions: DataFrame) -> DataFrame:
+    """Records of each file name's latest version (greatest time, then content key).
+
+    ``versions`` has every version that was read, those without a record included:
+    a later version that was rejected still ends the life of an earlier one.
+    """
+    best = (versions.groupBy("file_name")
+                    .agg(F.max(F.struct("modified_ts", "stg_file_hashkey")).alias("__b"))
+                    .select(F.col("file_name").alias("stg_file_name"), F.col("__b.modified_ts").alias("stg_modified_ts"),
+                            F.col("__b.stg_file_hashkey").alias("stg_file_hashkey")))
     keys = ["stg_file_name", "stg_modified_ts", "stg_file_hashkey"]
     return records.join(best, keys, "left_semi")
 
 
-def upsert(raw: DataFrame, records: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Replace every raw row of a re-delivered file name by its latest records.
+def upsert(raw: DataFrame, records: DataFrame, versions: DataFrame) -> DataFrame:
+    """Replace every raw row of a re-delivered file name by the accepted records of its latest version.
 
-    Raw rows of other file names are kept as they are, repeats included. The
-    set of replaced names is broadcast only when it is small enough.
+    ``versions`` are all file versions that ``records`` come from. Raw rows of
+    other file names are kept as they are, repeats included, and so are those of a
+    file whose latest version has no accepted record.
     """
-    from creasekit.operators.lookup import bounded_broadcast
-    latest = latest_versions(records)
-    names = bounded_broadcast(latest.select("stg_file_name").distinct(), max_broadcast_rows)
+    latest = latest_versions(records, versions)
+    names = latest.select("stg_file_name").distinct()
     kept = raw.join(names, "stg_file_name", "left_anti")
     return kept.select(*RAW_COLUMNS).unionByName(latest.select(*RAW_COLUMNS))
 
@@ -163,8 +181,9 @@ def preview(landing: DataFrame, file_name: str) -> DataFrame:
     f = landing.where(F.col("file_name") == file_name)
     best = f.agg(F.max_by(F.struct("modified_ts", "body"), F.struct("modified_ts", "body")).alias("b"))
     b = best.select(F.col("b.modified_ts").alias("modified_ts"), F.col("b.body").alias("body"))
-    b = b.where(F.col("body").isNotNull() & F.try_parse_json("body").isNotNull())
-    is_array = F.startswith(F.ltrim(F.col("body")), F.lit("["))
+    whole = parse_whole(F.col("body"))
+    b = b.where(whole.isNotNull())
+    is_array = F.try_variant_get(whole, "$", "array<variant>").isNotNull()
     recs = F.when(is_array, F.from_json("body", "array<string>")).otherwise(F.array("body"))
     r = b.select("modified_ts", F.posexplode(recs).alias("__p", "__r"))
     roots = r.select("modified_ts", "__p",

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,11 +33,14 @@ _SEQ = "__seq"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is there. Any other failure to read it is raised, not taken for a first run."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -106,4 +110,5 @@ def resume_ingest(spark: SparkSession, raw: DataFrame, landing_rows: DataFrame,
                   batch_size: int = 1000, max_batches: int | None = None) -> DataFrame:
     """Run pending batches, then merge every committed record into ``raw``."""
     run_batches(spark, landing_rows, state_dir, batch_size, max_batches)
-    return landing.upsert(raw, committed_records(spark, state_dir))
+    versions = committed(spark, state_dir)
+    return raw if versions is None else landing.upsert(raw, committed_records(spark, state_dir), versions)

@@ -85,7 +85,7 @@ def innings_summary(innings: Column) -> Column:
         i["team"].alias("team"),
         innings_sum(i, lambda d: F.lit(1)).alias("balls"),
         innings_sum(i, lambda d: d["runs"]["total"]).alias("runs"),
-        innings_sum(i, lambda d: F.size(d["wickets"])).alias("wickets")))
+        innings_sum(i, lambda d: F.array_size(d["wickets"])).alias("wickets")))
 
 
 def stream_latest_records(stream: DataFrame, out: str, checkpoint: str) -> None:

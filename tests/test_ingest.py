@@ -78,13 +78,43 @@ def test_counts(parsed):
                  "files_unparseable": 1}
 
 
+def test_a_newer_rejected_version_leaves_old_rows_in_place(spark):
+    """The bodies after the first are deliberately broken or lack a root."""
+    good = body(doc())
+    landed = landing_rows(spark, [
+        ("a.json", "2031-05-02T00:00:00", good), ("a.json", "2031-05-03T00:00:00", good + " rest"),
+        ("b.json", "2031-05-02T00:00:00", good), ("b.json", "2031-05-04T00:00:00", "[{}]"),
+        ("c.json", "2031-05-02T00:00:00", good)])
+    parsed = landing.parse_versions(landing.file_versions(landed))
+    acc = landing.accepted_records(parsed)
+    old = acc.withColumn("stg_file_hashkey", F.lit("old")).where("stg_file_name <> 'c.json'")
+    merged = landing.upsert(old, acc, parsed).collect()
+    assert sorted((r.stg_file_name, r.stg_file_hashkey == "old") for r in merged) == [
+        ("a.json", True), ("b.json", True), ("c.json", False)]
+
+
+def test_only_whole_json_bodies_are_taken(spark):
+    """Bodies with something before or after the value are broken on purpose."""
+    good = body(doc())
+    bodies = [good, f"\n[{good},{good}] ", f"{good}{good}", f"{good} text", f'{good},"seal":1', f'{good},"x":{good}',
+              good[:-1], "", " "]
+    landed = landing_rows(spark, [(f"{i}.json", "2031-05-02T00:00:00", b) for i, b in enumerate(bodies)])
+    parsed = landing.parse_versions(landing.file_versions(landed)).groupBy("file_name").agg(
+        F.max("status").alias("status"), F.count("record_no").alias("records")).orderBy("file_name").collect()
+    assert [(r.status, r.records) for r in parsed] == [("accepted", 1), ("accepted", 2)] + [("unparseable", 0)] * 7
+    assert landing.preview(landed, "1.json").where("info IS NOT NULL").count() == 2
+    assert landing.preview(landed, "2.json").count() == 0
+
+
 def test_upsert_replaces_whole_file_names(spark, parsed):
     acc = landing.accepted_records(parsed)
     raw = acc.where("stg_file_name <> 'cricket/json/3.json'")
     newer = (acc.where("stg_file_name = 'cricket/json/1.json'")
                 .withColumn("stg_modified_ts", F.col("stg_modified_ts") + F.expr("INTERVAL 1 DAY"))
                 .withColumn("stg_file_hashkey", F.lit("f" * 32)))
-    merged = landing.upsert(raw.unionByName(raw.where("stg_file_name = 'cricket/json/4.json'")), newer)
+    merged = landing.upsert(raw.unionByName(raw.where("stg_file_name = 'cricket/json/4.json'")), newer,
+                            newer.selectExpr(
+                                "stg_file_name AS file_name", "stg_modified_ts AS modified_ts", "stg_file_hashkey"))
     got = sorted((r.stg_file_name, r.stg_file_hashkey == "f" * 32) for r in merged.collect())
     assert got == [("cricket/json/1.json", True), ("cricket/json/4.json", False),
                    ("cricket/json/4.json", False), ("cricket/json/6.json", False),

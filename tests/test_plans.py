@@ -8,7 +8,8 @@ import io
 import pytest
 
 from creasekit import jobs
-from creasekit.plans import clean
+from creasekit.plans import clean, venues
+from creasekit.plans.star import Star
 from creasekit.sources import tables
 
 
@@ -19,12 +20,24 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+# Jobs that store their table return a scan of it; their work is in the plan that was written.
+STORED = {"clean_match_details": "matches", "clean_deliveries": "deliveries", "match_fact": "match_fact",
+          "delivery_fact": "delivery_fact"}
+
+
+def worked(spark, data_dir, job):
+    if job not in STORED:
+        return getattr(jobs, job)(spark, data_dir)
+    rules = venues.load_rules(tables.venue_rules(spark, data_dir))
+    return getattr(Star(tables.match_docs(spark, data_dir), rules), STORED[job])
+
+
 @pytest.mark.parametrize("job", ["clean_match_details", "clean_deliveries", "match_fact",
                                  "delivery_fact", "batting_scorecard", "season_batting_leaders",
                                  "bowler_batter_matchups", "team_name_variant_pairs",
                                  "fall_of_wickets", "batting_partnerships"])
 def test_no_python_and_no_pairwise_join(spark, sf0001, job):
-    p = plan(getattr(jobs, job)(spark, sf0001))
+    p = plan(worked(spark, sf0001, job))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in p, bad
 
@@ -37,9 +50,9 @@ def test_match_level_numbering_does_not_read_innings(spark, sf0001):
 
 
 def test_lookups_are_broadcast(spark, sf0001):
-    p = plan(jobs.match_fact(spark, sf0001))
+    p = plan(worked(spark, sf0001, "match_fact"))
     assert p.count("BroadcastHashJoin") >= 13
-    d = plan(jobs.delivery_fact(spark, sf0001))
+    d = plan(worked(spark, sf0001, "delivery_fact"))
     assert "SortMergeJoin" not in d
 
 

@@ -27,8 +27,8 @@ def _canon(df):
 def test_stop_and_resume_equals_upsert(spark, scratch):
     rows = _rows(spark)
     raw = landing.accepted_records(landing.parse_versions(landing.file_versions(rows))).limit(0)
-    expected = landing.upsert(raw, landing.accepted_records(
-        landing.parse_versions(landing.file_versions(rows))))
+    parsed = landing.parse_versions(landing.file_versions(rows))
+    expected = landing.upsert(raw, landing.accepted_records(parsed), parsed)
     state = f"{scratch}/state"
     assert resumable.run_batches(spark, rows, state, batch_size=3, max_batches=1) == 1
     # a stop in the middle of the next batch: its records exist but it was never committed

@@ -30,3 +30,10 @@ def test_rules_apply_in_order(spark):
         df, venues.repair_steps(RULES)).collect()}
     assert audit == {"cut_at_comma": 2, "1": 1, "2": 1, "3": 2, "trim_venue": 1, "trim_city": 1,
                      "4": 1, "5": 2}
+
+
+def test_many_rules_make_one_expression(spark):
+    rules = [Rule(i, "venue_alias", f"v{i}", None, f"v{i + 1}") for i in range(12_000)]
+    df = spark.createDataFrame([("v0", "x"), ("other", None)], "venue string, city string")
+    out = venues.apply_repair(df, venues.repair_steps(rules)).collect()
+    assert [r.venue for r in out] == ["v12000", "other"]
