@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasekit.operators import quality
-from creasekit.plans import (clean, dims, models, profiles, rebuild, ratings, scorecards,
-                             seasons, venues)
+from creasekit.plans import (clean, corrections, dims, models, profiles, rebuild, ratings, scorecards,
+                             scorekeeping, seasons, venues)
 from creasekit.plans.star import Star
 from creasekit.schemas import LINEAGE_COLUMNS, RAW, REQUIRED_COLUMNS
 from creasekit.session import run_folder
@@ -223,6 +223,12 @@ extras_breakdown = _season_job(seasons.extras_breakdown,
                                "Count and runs of each extra kind per season.")
 dismissal_kinds = _season_job(seasons.dismissal_kinds,
                               "Wickets per dismissal kind and season.")
+season_fielding_leaders = _season_job(seasons.season_fielding_leaders,
+                                      "Catches, stumpings and run-outs per season and fielder.")
+batter_recent_form = _season_job(seasons.batter_recent_form,
+                                 "Average runs of each batter's latest ten innings, after every innings.")
+scorekeeping_audit = _season_job(scorekeeping.scorekeeping_audit,
+                                 "Whether scores, line-ups and results agree, per season and rule.")
 runs_rollup_season_team = _season_job(seasons.runs_rollup_season_team,
                                       "Runs by season and team with subtotals.")
 bowler_batter_matchups = _season_job(seasons.bowler_batter_matchups,
@@ -387,6 +393,12 @@ def upsert_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(merged, folder, "match_docs")
 
 
+def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-delivered match file corrected, field by field, over all loaded and landed versions."""
+    return corrections.redelivery_corrections(tables.match_docs(spark, data_dir),
+                                              ingest_landing_files(spark, data_dir))
+
+
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str, batch_size: int = 50,
                              state: str | None = None) -> DataFrame:
     """Batch-wise ingest with a durable ledger, run to the end from its state folder.

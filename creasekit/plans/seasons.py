@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creasekit.functions.text import has_key, match_result, null_if_token
+from creasekit.functions.text import first_date, has_key, match_result, null_if_token
 from creasekit.plans import clean, venues
 from creasekit.plans.scorecards import NOT_BOWLER_WICKETS, conceded, credited_wickets, is_legal
 from creasekit.schemas import INNINGS
@@ -239,6 +239,45 @@ def dismissal_kinds(raw: DataFrame) -> DataFrame:
     return w.groupBy("season", "kind").agg(F.count(F.lit(1)).alias("wickets"))
 
 
+def season_fielding_leaders(raw: DataFrame) -> DataFrame:
+    """Catches, stumpings and run-outs per season and fielder.
+
+    A bowler who catches the ball off their own bowling has a catch. Several
+    fielders may share a run-out, and each gets one; a fielder named twice for
+    one wicket counts once.
+    """
+    b = current_balls(raw, "season", balls=("bowler", "wickets"))
+    w = b.select("season", "bowler", F.explode("wickets").alias("__w"))
+    kind = F.col("__w.kind")
+    players = (F.when(kind == "caught and bowled", F.array("bowler"))
+                .when(kind.isin("caught", "stumped", "run out"), F.col("__w.fielders.name")))
+    f = w.select("season", kind.alias("kind"),
+                 F.explode(F.array_distinct(F.array_compact(players))).alias("player_name"))
+    return f.groupBy("season", "player_name").agg(
+        F.count_if(F.col("kind").isin("caught", "caught and bowled")).alias("catches"),
+        F.count_if(F.col("kind") == "stumped").alias("stumpings"),
+        F.count_if(F.col("kind") == "run out").alias("run_outs"))
+
+
+def batter_recent_form(raw: DataFrame, innings: int = 10) -> DataFrame:
+    """Average runs over a batter's latest ``innings`` innings, after each of them.
+
+    Runs are summed per innings before the shuffle by batter, so a window holds
+    one short row for each innings of a career.
+    """
+    b = current_balls(raw, "dates", "event.match_number", balls=("batter", "runs"))
+    scores = (b.where(F.col("batter").isNotNull())
+               .groupBy(*DOC, "innings_no", "batter", first_date(F.col("dates")).alias("match_date"),
+                        "event_match_number")
+               .agg(F.coalesce(F.sum("runs"), F.lit(0)).cast("long").alias("runs")))
+    career = Window.partitionBy("batter").orderBy(
+        F.col("match_date").asc_nulls_last(), F.col("event_match_number").asc_nulls_last(), *DOC, "innings_no")
+    return scores.select(
+        *DOC, F.col("innings_no").cast("int").alias("innings_no"), "batter", "match_date", "runs",
+        F.row_number().over(career).cast("long").alias("career_innings"),
+        F.avg("runs").over(career.rowsBetween(1 - innings, Window.currentRow)).alias("form"))
+
+
 def runs_rollup_season_team(raw: DataFrame) -> DataFrame:
     """Runs by season and batting team with season subtotals and a grand total.
 
