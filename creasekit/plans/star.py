@@ -83,17 +83,6 @@ class Star:
         return facts.delivery_fact(self.deliveries_internal, self.dims["team_dim"],
                                    self.dims["player_dim"], team_aware=True)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """All sixteen tables except the raw one, by name."""
-        return {
-            "clean_match_details": self.matches,
-            "clean_player_rosters": self.rosters,
-            "clean_deliveries": self.deliveries,
-            **{n: self.dims[n] for n in DIMENSIONS},
-            "match_fact": self.match_fact,
-            "delivery_fact": self.delivery_fact,
-        }
-
 
 DIMENSIONS = ("date_dim", "referee_dim", "tv_umpire_dim", "umpires_dim", "team_dim",
               "season_dim", "player_dim", "venue_dim", "match_type_dim", "play_off_dim")

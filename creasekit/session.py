@@ -8,7 +8,6 @@ folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,16 +67,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the shared folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}/{uuid.uuid4().hex}"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can list a local folder."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

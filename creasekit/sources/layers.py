@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` to the new folder ``<folder>/<name>`` and return the stored table.
@@ -63,15 +60,3 @@ def append_table(df: DataFrame, folder: str, name: str, schema) -> DataFrame:
     path = f"{folder.rstrip('/')}/{name}"
     conform_columns(df, schema).write.mode("append").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
-
-
-def read_layer(spark, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}")
-
-
-def warn_on_violations(report: DataFrame, what: str, column: str) -> DataFrame:
-    """Log rows of a check report whose ``column`` is non-zero; return the report."""
-    bad = report.where(f"{column} > 0").limit(100).collect()
-    for row in bad:
-        log.warning("%s: %s", what, row.asDict())
-    return report
