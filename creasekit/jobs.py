@@ -16,7 +16,7 @@ from creasekit.operators import quality
 from creasekit.plans import (clean, corrections, dims, models, profiles, rebuild, ratings, scorecards,
                              scorekeeping, seasons, venues)
 from creasekit.plans.star import Star
-from creasekit.schemas import LINEAGE_COLUMNS, RAW, REQUIRED_COLUMNS
+from creasekit.schemas import RAW, REQUIRED_COLUMNS
 from creasekit.session import run_folder
 from creasekit.sources import landing, resumable, tables
 from creasekit.sources.layers import append_table, read_batches, write_table
@@ -29,10 +29,9 @@ log = logging.getLogger(__name__)
 MAX_FILES_PER_TRIGGER = 1_000
 
 
-def _star(spark: SparkSession, data_dir: str, shared: bool = False) -> Star:
-    raw = tables.match_docs(spark, data_dir)
+def _star(spark: SparkSession, data_dir: str) -> Star:
     rules = venues.load_rules(tables.venue_rules(spark, data_dir))
-    return Star(raw, rules, shared=shared)
+    return Star(tables.match_docs(spark, data_dir), rules)
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -120,73 +119,58 @@ def delivery_fact_team_aware(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batter_runs_one_match(spark: SparkSession, data_dir: str, match_id: int = 1) -> DataFrame:
     """Runs per batter in one match, highest first (fanned-out rows counted each time)."""
-    d = _star(spark, data_dir).deliveries.where(F.col("match_id") == match_id)
+    d = clean.fan_out(clean.explode_balls(_star(spark, data_dir).one_match(match_id), []))
     return (d.groupBy("team_name", "batter").agg(F.sum("runs").cast("long").alias("runs"))
              .orderBy(F.col("runs").desc_nulls_last(), "team_name", "batter"))
 
 
 def team_totals_one_match(spark: SparkSession, data_dir: str, match_id: int = 1) -> DataFrame:
     """Batter runs plus extra runs per team in one match (NULL without any extras)."""
-    d = _star(spark, data_dir).deliveries.where(F.col("match_id") == match_id)
+    d = clean.fan_out(clean.explode_balls(_star(spark, data_dir).one_match(match_id), []))
     return (d.groupBy("team_name")
              .agg((F.sum("runs") + F.sum("extra_runs")).cast("long").alias("total"))
              .orderBy(F.col("total").desc_nulls_last(), "team_name"))
 
 
-def _balls(spark: SparkSession, data_dir: str):
-    return _star(spark, data_dir).balls
-
-
 def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting card of every innings."""
-    return scorecards.batting_scorecard(_balls(spark, data_dir))
+    return _star(spark, data_dir).per_match(scorecards.batting_scorecard)
 
 
 def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bowling card of every innings."""
-    return scorecards.bowling_scorecard(_balls(spark, data_dir))
+    return _star(spark, data_dir).per_match(scorecards.bowling_scorecard)
 
 
 def fall_of_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score at each fall of wicket."""
-    return scorecards.fall_of_wickets(_balls(spark, data_dir))
+    return _star(spark, data_dir).per_match(scorecards.fall_of_wickets)
 
 
 def batting_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs and balls of every partnership."""
-    return scorecards.batting_partnerships(_balls(spark, data_dir))
+    return _star(spark, data_dir).per_match(scorecards.batting_partnerships)
 
 
 def cumulative_score_by_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running score and wickets at the end of each over."""
-    return scorecards.cumulative_score_by_over(_balls(spark, data_dir))
+    return _star(spark, data_dir).per_match(scorecards.cumulative_score_by_over)
 
 
 def legal_ball_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """True and legal balls per match and team next to the fanned-out row count."""
-    return scorecards.legal_ball_counts(_star(spark, data_dir).deliveries)
+    return _star(spark, data_dir).per_match(scorecards.legal_ball_counts, fanned=True)
 
 
 def match_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning margin of each decided match."""
     star = _star(spark, data_dir)
-    return scorecards.match_margins(star.matches, star.balls)
+    return scorecards.match_margins(star.matches, star.per_match(scorecards.innings_totals))
 
 
 def match_innings_lookup(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
-    """The innings of the ``n``-th match in match order.
-
-    The match is found on a numbering of the light columns only; its raw row
-    is then fetched by lineage, so no innings are shuffled.
-    """
-    raw = tables.match_docs(spark, data_dir)
-    numbered = clean.numbered_matches(clean.order_source(raw))
-    ident = numbered.where(F.col("match_number") == n).select(
-        "match_number", *LINEAGE_COLUMNS)
-    # match_number is unique, so ident has at most one row.
-    row = (raw.join(F.broadcast(ident), LINEAGE_COLUMNS, "inner")
-              .dropDuplicates(["match_number"]))
-    return scorecards.innings_outline(row)
+    """The innings of the ``n``-th match in match order."""
+    return scorecards.innings_outline(_star(spark, data_dir).one_match(n))
 
 
 # ------------------------------------------------------------ season reports
@@ -318,7 +302,7 @@ def matches_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _star_tables(spark: SparkSession, data_dir: str) -> tuple[Star, dict[str, DataFrame]]:
     """Every clean and consumption table, written once under a run folder."""
-    star = _star(spark, data_dir, shared=True)
+    star = _star(spark, data_dir)
     folder = run_folder(spark, "star")
     cl = rebuild.build_clean(star.raw, star.rules, folder)
     return star, {**cl, **rebuild.build_consumption(cl, folder)}

@@ -21,6 +21,9 @@ _PID = "__part"
 _POS = "__pos"
 _OFF = "__offset"
 
+# Consecutive rows that one task sums.
+BLOCK_ROWS = 100_000
+
 
 def _as_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
@@ -70,3 +73,21 @@ def with_dense_key(df: DataFrame, name: str, order: Sequence[Column | str],
     total order when the numbers must be repeatable.
     """
     return number_sorted(range_sorted(df, order, partitions), name)
+
+
+def with_sum_before(df: DataFrame, name: str, position: str, amount: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows with a lower ``position``.
+
+    ``position`` is a dense key 1..N. Sums run inside blocks of consecutive
+    positions and over the totals of the blocks, so a task holds one block, or
+    one row per block.
+    """
+    rows = df.withColumn(_PID, F.floor((F.col(position) - 1) / F.lit(BLOCK_ROWS)))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(_PID).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(_PID).agg(F.sum(amount).alias("__n"))
+    offsets = totals.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF))
+    return (rows.withColumn(name, F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+                .join(offsets, _PID)
+                .withColumn(name, F.col(name) + F.col(_OFF))
+                .drop(_PID, _OFF))

@@ -1,23 +1,23 @@
-"""Joins to dimension tables behind a checked size."""
+"""Joins to dimension tables, broadcast only by their size in bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from creasekit.session import run_folder
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` stored under the shared folder, so that Spark knows its size.
 
-    The count runs as its own small job and stops at ``max_rows + 1``. A larger
-    dimension is returned unmarked, so the join shuffles both sides on the key
-    and adaptive execution splits skewed partitions.
+    A join then broadcasts it below ``spark.sql.autoBroadcastJoinThreshold`` and
+    shuffles both sides above. The files are neither compressed nor
+    dictionary-encoded: their size is close to that of the rows in memory.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    path = f"{run_folder(df.sparkSession, 'sized')}/rows"
+    df.write.option("compression", "none").option("parquet.enable.dictionary", "false").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, natural: str, key: str, left_col: str,

@@ -2,10 +2,10 @@
 
 Matches are numbered once, by a total order on the raw rows (first date, match
 number in the season, file name, record number, load time and content key,
-NULLs last). The
-numbering range-partitions the raw rows on that order; rosters and deliveries
-are flattened inside those same partitions and numbered by position, so the
-three clean tables share one shuffle and their ids always agree.
+NULLs last). The numbering sorts these light columns only and is stored by the
+place of the raw row. Rosters and deliveries get their ids from the number of
+rows in all earlier matches plus the position in their own, so no innings are
+sorted or copied to number them.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from creasekit.functions.text import (capitalize_first, first_date, match_result,
                                       null_if_token, season_year)
-from creasekit.operators.keys import number_sorted, range_sorted
-from creasekit.operators.lookup import bounded_broadcast
+from creasekit.operators.keys import with_dense_key, with_sum_before
+from creasekit.operators.lookup import sized
+from creasekit.operators.places import PLACE, with_place
 from creasekit.plans import venues
 from creasekit.schemas import LINEAGE_COLUMNS
 
@@ -38,15 +39,12 @@ def match_order() -> list[Column]:
         [F.col(c).asc_nulls_last() for c in tail]
 
 
-def numbered_matches(raw: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Raw rows with ``match_number``, range-partitioned and sorted by match order.
-
-    Select only the columns a consumer needs before calling: the shuffle then
-    carries just those.
-    """
-    keyed = (raw.withColumn(_DATE, first_date(F.col("info.dates")))
-                .withColumn(_NUM, F.col("info.event.match_number")))
-    return number_sorted(range_sorted(keyed, match_order(), partitions), "match_number")
+def match_numbers(raw: DataFrame) -> DataFrame:
+    """``match_number`` 1..N of every raw row, by ``row_place``."""
+    light = with_place(raw).select(PLACE, first_date(F.col("info.dates")).alias(_DATE),
+                                   F.col("info.event.match_number").alias(_NUM), *LINEAGE_COLUMNS)
+    numbered = with_dense_key(light, "match_number", [*match_order(), F.col(PLACE)])
+    return sized(numbered.select(PLACE, "match_number"))
 
 
 def order_source(raw: DataFrame, *cols: str) -> DataFrame:
@@ -67,19 +65,19 @@ ROSTER_SOURCE = ("info.season", "info.players")
 BALL_SOURCE = ("info.season", "info.teams", "innings")
 
 
-def number_raw(raw: DataFrame, *sources: tuple[str, ...],
-               partitions: int | None = None) -> DataFrame:
-    """Numbered raw rows carrying only the columns the named consumers need.
+def number_raw(raw: DataFrame, source: tuple[str, ...], numbers: DataFrame) -> DataFrame:
+    """Raw rows with the columns of ``numbers`` (by ``row_place``) and those named by ``source``."""
+    return order_source(with_place(raw), *source, PLACE).join(numbers, PLACE)
+
+
+def first_ids(raw: DataFrame, numbers: DataFrame, rows: Column) -> DataFrame:
+    """``numbers`` with ``rows_before``: the rows that all earlier matches give.
 
-    Pass ``MATCH_SOURCE``, ``ROSTER_SOURCE`` and/or ``BALL_SOURCE``; one
-    numbering can then feed several clean tables.
+    ``rows`` is the number of rows that a raw row gives.
     """
-    cols = sorted({c for s in sources for c in s})
-    if partitions is None and any(c in ("innings", "info.players") for c in cols):
-        # The rows are exploded after numbering, so keep the configured
-        # parallelism instead of letting small inputs merge into few tasks.
-        partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return numbered_matches(order_source(raw, *cols), partitions)
+    counts = with_place(raw).select(PLACE, rows.alias("__rows"))
+    counted = sized(numbers.join(counts, PLACE))
+    return sized(with_sum_before(counted, "rows_before", "match_number", "__rows").drop("__rows"))
 
 
 def match_details(numbered: DataFrame, rules: list[venues.Rule],
@@ -95,7 +93,7 @@ def match_details(numbered: DataFrame, rules: list[venues.Rule],
     details = m.select(
         "match_number",
         F.col(i + "match_type").alias("match_type"),
-        F.col(_NUM).alias("season_match_number"),
+        F.col(i + "event.match_number").alias("season_match_number"),
         F.col(i + "season").alias("season"),
         F.col(i + "team_type").alias("team_type"),
         F.col(i + "overs").alias("overs"),
@@ -106,7 +104,7 @@ def match_details(numbered: DataFrame, rules: list[venues.Rule],
                    F.lit(NO_STAGE)).alias("tv_umpire"),
         F.get(F.col(i + "officials.umpires"), 0).alias("umpire1"),
         F.get(F.col(i + "officials.umpires"), 1).alias("umpire2"),
-        F.col(_DATE).alias("date"),
+        first_date(F.col(i + "dates")).alias("date"),
         F.col(i + "gender").alias("gender"),
         F.get(F.col(i + "teams"), 0).alias("first_team"),
         F.get(F.col(i + "teams"), 1).alias("second_team"),
@@ -136,10 +134,10 @@ def stage_labels(season: Column, semi_final_seasons=SEMI_FINAL_SEASONS) -> Colum
              .otherwise(F.array(*[F.lit(x) for x in QUALIFIER_FORMAT])))
 
 
-def label_play_offs(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -> DataFrame:
-    """Add ``play_offs``: matches without a season match number are ranked by
-    ``match_number`` within their season and take that season's stage label
-    at their rank; every other row gets ``NA``.
+def play_off_stages(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -> DataFrame:
+    """The stage label of each play-off match: matches without a season match
+    number are ranked by ``match_number`` within their season and take that
+    season's label at their rank.
 
     Only ranks up to the longest format carry a label, and the rank window is
     filtered to them, so Spark limits each season to that many rows inside
@@ -152,52 +150,85 @@ def label_play_offs(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -
                      .select("match_number", "season")
                      .withColumn("__rank", F.rank().over(by_season))
                      .where(F.col("__rank") <= rounds))
-    labels = ranked.select(F.col("match_number").alias("__m"),
-                           F.get(stage_labels(F.col("season"), semi_final_seasons),
-                                 F.col("__rank") - 1).alias("__stage"))
-    return (matches.join(bounded_broadcast(labels), F.col("match_number") == F.col("__m"), "left")
+    return ranked.select(F.col("match_number").alias("__m"),
+                         F.get(stage_labels(F.col("season"), semi_final_seasons),
+                               F.col("__rank") - 1).alias("__stage"))
+
+
+def label_play_offs(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -> DataFrame:
+    """Add ``play_offs``: the stage of a play-off match, ``NA`` for every other row."""
+    stages = sized(play_off_stages(matches, semi_final_seasons))
+    return (matches.join(stages, F.col("match_number") == F.col("__m"), "left")
                    .withColumn("play_offs", F.coalesce(F.col("__stage"), F.lit(NO_STAGE)))
                    .drop("__m", "__stage"))
 
 
 # --------------------------------------------------------------------- rosters
 
-def player_rosters(numbered: DataFrame) -> DataFrame:
+def _flat(lists: Column) -> Column:
+    """One array of the items of all ``lists``; a NULL list counts as empty."""
+    return F.flatten(F.filter(lists, lambda x: x.isNotNull()))
+
+
+def _listed_players() -> Column:
+    return _flat(F.transform(F.array_sort(F.map_entries(F.col("info.players"))), lambda t: F.transform(
+        t["value"], lambda p: F.struct(t["key"].alias("team"), p.alias("player_name")))))
+
+
+def player_rosters(raw: DataFrame, numbers: DataFrame) -> DataFrame:
     """One row per match, team and listed player, numbered by match, team, position.
 
-    ``numbered`` comes from :func:`number_raw` with ``ROSTER_SOURCE``.
+    ``numbers`` comes from :func:`match_numbers`.
     """
-    m = numbered
-    teams = m.select("match_number", season_year(F.col("info.season")).alias("season"),
-                     F.explode(F.array_sort(F.map_entries(F.col("info.players")))).alias("__t"),
-                     *LINEAGE_COLUMNS)
-    players = teams.select("match_number", "season", F.col("__t.key").alias("team"),
-                           F.explode(F.col("__t.value")).alias("player_name"),
-                           *LINEAGE_COLUMNS)
-    return number_sorted(players, "id").select(*ROSTER_COLUMNS)
+    ids = first_ids(raw, numbers, F.coalesce(F.array_size(_listed_players()), F.lit(0)))
+    players = number_raw(raw, ROSTER_SOURCE, ids).select(
+        "match_number", "rows_before", season_year(F.col("info.season")).alias("season"),
+        F.posexplode(_listed_players()).alias("__pos", "__p"), *LINEAGE_COLUMNS)
+    return players.select((F.col("rows_before") + F.col("__pos") + 1).alias("id"), "match_number",
+                          "season", "__p.team", "__p.player_name", *LINEAGE_COLUMNS)
 
 
-ROSTER_COLUMNS = ["id", "match_number", "season", "team", "player_name", *LINEAGE_COLUMNS]
+# ------------------------------------------------------------------ deliveries
 
+def _ball_rows(ball: Column) -> Column:
+    """Rows that one ball gives in the clean deliveries."""
+    return (F.greatest(F.array_size(F.map_keys(ball["extras"])), F.lit(1))
+            * F.greatest(F.array_size(ball["wickets"]), F.lit(1)))
+
+
+def _sum(items: Column, amount=lambda x: x) -> Column:
+    return F.coalesce(F.aggregate(items, F.lit(0), lambda n, x: n + amount(x)), F.lit(0))
+
+
+def _over_rows(over: Column) -> Column:
+    return _sum(over["deliveries"], _ball_rows)
+
+
+def _innings_rows(innings: Column) -> Column:
+    return _sum(innings["overs"], _over_rows)
 
-# ------------------------------------------------------------------ deliveries
 
 def explode_balls(df: DataFrame, keep: list[str]) -> DataFrame:
     """One row per ball of ``df.innings``, keeping the columns ``keep``.
 
     Adds ``innings_no`` and ``ball_no`` (1-based positions), ``over_pos``
-    (0-based position of the over), ``over`` (the over value), ``team_name``
-    and the ball's fields. Innings without overs give no rows.
+    (0-based position of the over), ``over`` (the over value), ``team_name``,
+    the ball's fields, and ``rows_earlier``: the clean delivery rows that the
+    document's earlier balls give. Innings without overs give no rows.
     """
-    inn = df.select(*keep, F.posexplode("innings").alias("__ipos", "__inn"))
-    ovs = inn.select(*keep, (F.col("__ipos") + 1).alias("innings_no"),
-                     F.col("__inn.team").alias("team_name"),
+    docs = df.select(*keep, "innings", F.transform("innings", _innings_rows).alias("__rows"))
+    inn = docs.select(*keep, "__rows", F.posexplode("innings").alias("__ipos", "__inn"))
+    inn = inn.select(*keep, (F.col("__ipos") + 1).alias("innings_no"), "__inn",
+                     _sum(F.slice("__rows", F.lit(1), F.col("__ipos"))).alias("__before"),
+                     F.transform("__inn.overs", _over_rows).alias("__rows"))
+    ovs = inn.select(*keep, "innings_no", F.col("__inn.team").alias("team_name"), "__before", "__rows",
                      F.posexplode("__inn.overs").alias("over_pos", "__ov"))
-    balls = ovs.select(*keep, "innings_no", "team_name", "over_pos",
-                       F.col("__ov.over").alias("over"),
+    ovs = ovs.withColumn("__before", F.col("__before") + _sum(F.slice("__rows", F.lit(1), F.col("over_pos"))))
+    balls = ovs.select(*keep, "innings_no", "team_name", "over_pos", "__before", "__ov",
                        F.posexplode("__ov.deliveries").alias("__bpos", "__d"))
     return balls.select(
-        *keep, "innings_no", "team_name", "over_pos", "over",
+        *keep, "innings_no", "team_name", "over_pos",
+        F.col("__ov.over").alias("over"),
         (F.col("__bpos") + 1).alias("ball_no"),
         F.col("__d.bowler").alias("bowler"),
         F.col("__d.batter").alias("batter"),
@@ -207,48 +238,44 @@ def explode_balls(df: DataFrame, keep: list[str]) -> DataFrame:
         F.col("__d.runs.total").alias("total"),
         F.col("__d.extras").alias("extras_map"),
         F.col("__d.wickets").alias("wickets"),
+        (F.col("__before") + _sum(F.slice("__ov.deliveries", F.lit(1), F.col("__bpos")), _ball_rows))
+        .alias("rows_earlier"),
     )
 
 
 def fan_out(balls: DataFrame) -> DataFrame:
     """One row per extra kind and wicket of each ball: a ball with k kinds and
     w wickets gives max(k,1) x max(w,1) rows, each repeating the ball's runs.
-    Kinds come in key order, wickets in list order."""
-    x = balls.withColumn("__x", F.explode_outer(F.array_sort(F.map_entries("extras_map"))))
-    w = x.select("*", F.posexplode_outer("wickets").alias("wicket_pos", "__w"))
+    Kinds come in key order, wickets in list order. ``row_no`` is the row's
+    position in its document, from 0."""
+    x = balls.select("*", F.posexplode_outer(F.array_sort(F.map_entries("extras_map"))).alias("__xpos", "__x"))
+    w = x.select("*", F.posexplode_outer("wickets").alias("__wpos", "__w"))
+    place = (F.coalesce("__xpos", F.lit(0)) * F.greatest(F.array_size("wickets"), F.lit(1))
+             + F.coalesce("__wpos", F.lit(0)))
     return (w.withColumn("extra_type", F.col("__x.key"))
              .withColumn("extra_runs", F.col("__x.value"))
              .withColumn("player_out", F.col("__w.player_out"))
              .withColumn("player_out_kind", F.col("__w.kind"))
              .withColumn("player_out_fielders", F.col("__w.fielders"))
-             .drop("__x", "__w"))
+             .withColumn("row_no", F.col("rows_earlier") + place)
+             .drop("__x", "__w", "__xpos", "__wpos"))
 
 
-def numbered_balls(numbered: DataFrame) -> DataFrame:
-    """Every ball once, with ``match_id`` and ``season`` (season year), in match order.
-
-    ``numbered`` comes from :func:`number_raw` with ``BALL_SOURCE``.
-    """
-    m = numbered.select(F.col("match_number").alias("match_id"),
-                 season_year(F.col("info.season")).alias("season"),
-                 F.col("info.season").alias("season_label"),
-                 F.get(F.col("info.teams"), 0).alias("first_team"),
-                 F.get(F.col("info.teams"), 1).alias("second_team"),
-                 "innings", *LINEAGE_COLUMNS)
-    return explode_balls(m, ["match_id", "season", "season_label", "first_team",
-                             "second_team", *LINEAGE_COLUMNS])
-
-
-def deliveries(numbered: DataFrame, internal: bool = False) -> DataFrame:
+def deliveries(raw: DataFrame, numbers: DataFrame, internal: bool = False) -> DataFrame:
     """The clean delivery table, numbered by match, innings, over, ball, kind, wicket.
 
-    ``numbered`` comes from :func:`number_raw` with ``BALL_SOURCE``.
-
-    With ``internal`` the rows also carry the innings' teams, the season label
-    and the positions used for ordering.
+    ``numbers`` comes from :func:`match_numbers`. With ``internal`` the rows
+    also carry the two teams of the match.
     """
-    rows = number_sorted(fan_out(numbered_balls(numbered)), "delivery_id")
-    return rows if internal else rows.select(*DELIVERY_COLUMNS)
+    ids = first_ids(raw, numbers, _sum(F.col("innings"), _innings_rows))
+    docs = number_raw(raw, BALL_SOURCE, ids).select(
+        "innings", "rows_before", F.col("match_number").alias("match_id"),
+        season_year(F.col("info.season")).alias("season"),
+        F.get(F.col("info.teams"), 0).alias("first_team"),
+        F.get(F.col("info.teams"), 1).alias("second_team"), *LINEAGE_COLUMNS)
+    rows = fan_out(explode_balls(docs, [c for c in docs.columns if c != "innings"]))
+    rows = rows.withColumn("delivery_id", F.col("rows_before") + F.col("row_no") + 1)
+    return rows.select(*DELIVERY_COLUMNS, *(["first_team", "second_team"] if internal else []))
 
 
 DELIVERY_COLUMNS = [
@@ -265,13 +292,20 @@ def current_documents(raw: DataFrame, payload: list[Column] | None = None) -> Da
 
     For each (``stg_file_name``, ``stg_file_row_number``) keep the row with the
     highest ``meta.revision``, then the latest ``stg_modified_ts``, then the
-    greatest ``stg_file_hashkey``. ``payload`` lists the (aliased) columns to
-    keep; by default all. One aggregation with map-side combining, so a record
-    loaded many times is reduced before the shuffle and never gathered whole.
+    greatest ``stg_file_hashkey``; of exact repeats, one. ``payload`` lists the
+    (aliased) columns to keep; by default all.
+
+    The choice is made on these light columns. Only the places of outdated rows,
+    which are few, meet the documents, so documents are read once and stay where
+    they are.
     """
     keys = ["stg_file_name", "stg_file_row_number"]
     if payload is None:
         payload = [F.col(c) for c in raw.columns if c not in keys]
-    rank = F.struct(F.col("meta.revision"), F.col("stg_modified_ts"), F.col("stg_file_hashkey"))
-    best = raw.groupBy(*keys).agg(F.max_by(F.struct(*payload), rank).alias("__d"))
-    return best.select(*keys, "__d.*")
+    rows = with_place(raw)
+    rank = F.struct("meta.revision", "stg_modified_ts", "stg_file_hashkey", PLACE)
+    repeated = (rows.groupBy(*keys).agg(F.max(rank)[PLACE].alias("__best"), F.count(F.lit(1)).alias("__n"))
+                    .where(F.col("__n") > 1).select(*[F.col(k).alias(f"__{k}") for k in keys], "__best"))
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    outdated = rows.select(PLACE, *keys).join(repeated, [*same, F.col(PLACE) != F.col("__best")])
+    return rows.join(sized(outdated.select(PLACE)), PLACE, "left_anti").select(*keys, *payload)

@@ -6,39 +6,20 @@ order of that value with :func:`creasekit.operators.keys.with_dense_key`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasekit.functions.calendar import calendar_columns
 from creasekit.operators.keys import with_dense_key
-from creasekit.operators.lookup import bounded_broadcast
-from creasekit.session import checkpoint_root
+from creasekit.operators.lookup import sized
 from creasekit.schemas import VENUE_ATTRIBUTES
 
 NA = "NA"
 
 
-# A dimension with at most this many members is numbered by one plain window.
-SMALL_DIMENSION_ROWS = 100_000
-
-
 def _distinct_numbered(values: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Number the distinct ``values`` 1..N in ``order`` (NULLs last).
-
-    The distinct set is counted first (the count stops at the bound); a small
-    set is numbered by one window in one task, which is then a proven bound,
-    and a larger one by the distributed numbering.
-    """
-    checkpoint_root(values.sparkSession)
-    # Written once to the checkpoint folder: the count, the numbering and any
-    # later size check read the stored set instead of recomputing it.
-    distinct = values.distinct().checkpoint(eager=True)
-    cols = [F.col(c).asc_nulls_last() for c in order]
-    if distinct.limit(SMALL_DIMENSION_ROWS + 1).count() <= SMALL_DIMENSION_ROWS:
-        numbered = distinct.withColumn(key, F.row_number().over(Window.orderBy(*cols)).cast("long"))
-    else:
-        numbered = with_dense_key(distinct, key, cols)
-    return numbered.select(key, *values.columns)
+    """Number the distinct ``values`` 1..N in ``order`` (NULLs last)."""
+    return with_dense_key(values.distinct(), key, order).select(key, *values.columns)
 
 
 # Dimensions over one text value of the clean matches: name -> (key, value
@@ -57,30 +38,20 @@ VALUE_DIMENSIONS = {
 def value_dimensions(matches: DataFrame) -> dict[str, DataFrame]:
     """All single-value dimensions from one pass over the matches.
 
-    Every (dimension, value) pair is exploded from each match row, made
-    distinct once and checkpointed; each dimension is then counted and
-    numbered 1..N in byte order of its value, by one window partitioned by
-    dimension when every dimension is small, else by the distributed numbering
-    for the large ones. ``team_dim`` gets its ``NA`` member last.
+    The distinct (dimension, value) pairs are numbered together in that order;
+    less the first number of its dimension, a pair's number is its key.
+    ``team_dim`` gets its ``NA`` member last.
     """
-    checkpoint_root(matches.sparkSession)
     pairs = [F.struct(F.lit(name).alias("dim"), F.col(c).alias("value"))
              for name, (_, _, cols) in VALUE_DIMENSIONS.items() for c in cols]
     distinct = (matches.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-                       .where(F.col("value").isNotNull()).distinct().checkpoint(eager=True))
-    sizes = {r["dim"]: r["n"] for r in
-             distinct.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = [n for n in VALUE_DIMENSIONS if sizes.get(n, 0) <= SMALL_DIMENSION_ROWS]
-    by_dim = Window.partitionBy("dim").orderBy(F.col("value"))
-    numbered = (distinct.where(F.col("dim").isin(*small))
-                        .withColumn("id", F.row_number().over(by_dim).cast("long")))
-    out = {}
-    for name, (key, value, _) in VALUE_DIMENSIONS.items():
-        if name in small:
-            d = numbered.where(F.col("dim") == name)
-        else:
-            d = with_dense_key(distinct.where(F.col("dim") == name), "id", ["value"])
-        out[name] = d.select(F.col("id").alias(key), F.col("value").alias(value))
+                       .where(F.col("value").isNotNull()).distinct())
+    numbered = sized(with_dense_key(distinct, "n", ["dim", "value"]))
+    # One row per dimension.
+    first = F.broadcast(numbered.groupBy("dim").agg(F.min("n").alias("first")))
+    keyed = sized(numbered.join(first, "dim").select("dim", "value", (F.col("n") - F.col("first") + 1).alias("id")))
+    out = {name: keyed.where(F.col("dim") == name).select(F.col("id").alias(key), F.col("value").alias(value))
+           for name, (key, value, _) in VALUE_DIMENSIONS.items()}
     out["team_dim"] = _with_na_team(out["team_dim"])
     return out
 
@@ -93,41 +64,6 @@ def _with_na_team(dim: DataFrame) -> DataFrame:
     return dim.unionByName(na)
 
 
-def team_dim(matches: DataFrame) -> DataFrame:
-    """Every team name of either side, then ``NA`` last unless it already occurs.
-
-    Both sides come from one scan by exploding a two-element array.
-    """
-    names = (matches.select(F.explode(F.array("first_team", "second_team")).alias("team_name"))
-                    .where(F.col("team_name").isNotNull()))
-    return _with_na_team(_distinct_numbered(names, "team_id", ["team_name"]))
-
-
-def season_dim(matches: DataFrame) -> DataFrame:
-    """Full season labels (``2009`` and ``2009/10`` stay apart)."""
-    v = matches.select("season").where(F.col("season").isNotNull())
-    return _distinct_numbered(v, "season_id", ["season"])
-
-
-def referee_dim(matches: DataFrame) -> DataFrame:
-    """Match referees; a comma-joined pair is one member."""
-    v = matches.select(F.col("match_referee").alias("referee")).where(F.col("referee").isNotNull())
-    return _distinct_numbered(v, "referee_id", ["referee"])
-
-
-def tv_umpire_dim(matches: DataFrame) -> DataFrame:
-    """TV umpires, where a missing one is already ``NA``."""
-    v = matches.select("tv_umpire")
-    return _distinct_numbered(v, "tv_umpire_id", ["tv_umpire"])
-
-
-def umpires_dim(matches: DataFrame) -> DataFrame:
-    """On-field umpires of both roles."""
-    v = (matches.select(F.explode(F.array("umpire1", "umpire2")).alias("umpire"))
-                .where(F.col("umpire").isNotNull()))
-    return _distinct_numbered(v, "umpire_id", ["umpire"])
-
-
 def venue_dim(matches: DataFrame) -> DataFrame:
     """Repaired (venue, city) pairs with the descriptive attributes left NULL."""
     v = (matches.select(F.col("venue").alias("venue_name"), "city")
@@ -143,21 +79,10 @@ def enrich_venues(dim: DataFrame, reference: DataFrame) -> DataFrame:
                            *[F.col(n).cast(t).alias(n) for n, t in VENUE_ATTRIBUTES])
     base = dim.select("venue_id", "venue_name", "city")
     cond = (F.col("venue_name") == F.col("__v")) & (F.col("city") == F.col("__c"))
-    return (base.join(bounded_broadcast(ref), cond, "left")
+    return (base.join(sized(ref), cond, "left")
                 .select("venue_id", "venue_name", "city", *[n for n, _ in VENUE_ATTRIBUTES]))
 
 
-def match_type_dim(matches: DataFrame) -> DataFrame:
-    v = matches.select("match_type").where(F.col("match_type").isNotNull())
-    return _distinct_numbered(v, "match_type_id", ["match_type"])
-
-
-def play_off_dim(matches: DataFrame) -> DataFrame:
-    """Stage labels, ``NA`` sorted among the rest."""
-    v = matches.select("play_offs")
-    return _distinct_numbered(v, "play_off_id", ["play_offs"])
-
-
 def player_dim(rosters: DataFrame) -> DataFrame:
     """Distinct (player, team, season year as text), by player, team, season."""
     v = rosters.select("player_name", F.col("team").alias("team_name"),

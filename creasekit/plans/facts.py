@@ -2,8 +2,8 @@
 
 ``match_fact`` aggregates deliveries per match and team before any lookup, so
 the thirteen dimension joins run on one row per match. ``delivery_fact``
-resolves player keys on the delivery rows; its dimensions are broadcast only
-after their size is checked.
+resolves player keys on the delivery rows. Pass stored dimensions: Spark then
+knows their size and broadcasts only the small ones.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creasekit.operators.lookup import bounded_broadcast, lookup_key
+from creasekit.operators.lookup import lookup_key
 
 TOTAL_OVERS = 20
 BALLS_PER_OVER = 6
@@ -72,21 +72,14 @@ MATCH_FACT_COLUMNS = (
 )
 
 
-LOOKUP_DIMENSIONS = ("season_dim", "play_off_dim", "date_dim", "referee_dim", "tv_umpire_dim",
-                     "umpires_dim", "team_dim", "venue_dim", "match_type_dim")
-
-
-def match_fact(matches: DataFrame, deliveries: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def match_fact(matches: DataFrame, partials: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Match fact: a match appears when it has delivery rows and every lookup matches.
 
-    ``dims`` maps dimension names (``season_dim``, ``play_off_dim``, ``date_dim``,
+    ``partials`` comes from :func:`team_partials`. ``dims`` maps dimension names (``season_dim``, ``play_off_dim``, ``date_dim``,
     ``referee_dim``, ``tv_umpire_dim``, ``umpires_dim``, ``team_dim``,
     ``venue_dim``, ``match_type_dim``) to DataFrames.
     """
-    measures = side_measures(team_partials(deliveries), matches)
-    # Every dimension is counted before it is broadcast; one that is too large
-    # is joined by shuffling instead.
-    dims = {name: bounded_broadcast(dims[name]) for name in LOOKUP_DIMENSIONS}
+    measures = side_measures(partials, matches)
     m = matches.select(F.col("match_number").alias("match_id"), "season", "season_match_number",
                        "play_offs", "date", "match_referee", "tv_umpire", "umpire1", "umpire2",
                        "first_team", "second_team", "venue", "city", "match_type", "toss_winner",
@@ -125,7 +118,7 @@ DELIVERY_FACT_COLUMNS = ["delivery_id", "match_id", "team_id", "bowler_id", "bat
 
 
 def delivery_fact(deliveries: DataFrame, team_dim: DataFrame, player_dim: DataFrame,
-                  team_aware: bool = False, max_broadcast_rows: int | None = None) -> DataFrame:
+                  team_aware: bool = False) -> DataFrame:
     """Delivery fact keyed to the batting team and three player roles.
 
     By default each role matches ``player_dim`` on name and season only, so a
@@ -135,19 +128,15 @@ def delivery_fact(deliveries: DataFrame, team_dim: DataFrame, player_dim: DataFr
     each delivery row then appears at most once. ``deliveries`` must carry
     ``first_team`` and ``second_team`` in that mode.
     """
-    kw = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
-    teams = bounded_broadcast(team_dim.select("team_name", "team_id"), **kw)
-    players = bounded_broadcast(player_dim.select("player_name", "team_name", "season_name",
-                                                  "player_id"), **kw)
     d = deliveries.withColumn("__season", F.col("season").cast("string"))
     if team_aware:
         d = d.withColumn("__bowling", F.when(F.col("team_name") == F.col("first_team"),
                                              F.col("second_team"))
                                        .when(F.col("team_name") == F.col("second_team"),
                                              F.col("first_team")))
-    d = lookup_key(d, teams, "team_name", "team_id", "team_name", "team_id")
+    d = lookup_key(d, team_dim, "team_name", "team_id", "team_name", "team_id")
     for role in ("bowler", "batter", "non_striker"):
-        p = players.select(F.col("player_name").alias("__pn"), F.col("season_name").alias("__ps"),
+        p = player_dim.select(F.col("player_name").alias("__pn"), F.col("season_name").alias("__ps"),
                            F.col("team_name").alias("__pt"), F.col("player_id").alias(f"{role}_id"))
         cond = (F.col(role) == F.col("__pn")) & (F.col("__season") == F.col("__ps"))
         if team_aware:

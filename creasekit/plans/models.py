@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creasekit.functions.text import first_date
-from creasekit.operators.lookup import bounded_broadcast
+from creasekit.operators.lookup import sized
 from creasekit.plans import seasons
 from creasekit.plans.scorecards import credited_wickets, is_legal
 
@@ -27,7 +27,7 @@ def _held_out(df: DataFrame, holdout_seasons: int) -> tuple[DataFrame, DataFrame
     """Split by season label: the latest ``holdout_seasons`` labels are held out."""
     labels = df.select("season").distinct()
     ranked = labels.withColumn("__r", F.dense_rank().over(Window.orderBy(F.col("season").desc())))
-    tagged = df.join(bounded_broadcast(ranked), "season")
+    tagged = df.join(sized(ranked), "season")
     return (tagged.where(F.col("__r") > holdout_seasons).drop("__r"),
             tagged.where(F.col("__r") <= holdout_seasons).drop("__r"))
 
@@ -88,7 +88,7 @@ def match_winner_model(raw: DataFrame, holdout_seasons: int = 1) -> DataFrame:
 def over_states(raw: DataFrame) -> DataFrame:
     """Score and wickets at the end of each over of every current first innings,
     with the innings' final total."""
-    b = seasons.current_balls(raw, "season", balls=("runs", "wickets")).where(F.col("innings_no") == 1)
+    b = seasons.current_balls(raw, "season").where(F.col("innings_no") == 1)
     per_over = b.groupBy("stg_file_name", "stg_file_row_number", "season", "over").agg(
         F.coalesce(F.sum("total"), F.lit(0)).alias("runs"),
         F.sum(F.coalesce(F.array_size("wickets"), F.lit(0))).alias("wkts"))
@@ -123,7 +123,7 @@ ROLES = ("batter", "bowler", "all-rounder", "keeper")
 
 def player_stats(raw: DataFrame) -> DataFrame:
     """Career batting, bowling and keeping figures per player name."""
-    b = seasons.current_balls(raw, balls=("batter", "bowler", "runs", "extras", "wickets"))
+    b = seasons.current_balls(raw)
     bat = b.groupBy(F.col("batter").alias("player_name")).agg(
         F.count(F.lit(1)).alias("balls_faced"), F.sum("runs").alias("runs_scored"))
     bowl = b.groupBy(F.col("bowler").alias("player_name")).agg(

@@ -1,8 +1,8 @@
 """Per-innings scorecards and match summaries from the clean layer.
 
-Inputs are the balls of :func:`creasekit.plans.clean.numbered_balls` (every
-ball once, with its extras map and wickets list intact) or the fanned-out
-clean deliveries. Windows are partitioned by match and innings, which the
+Inputs are balls (every ball once, with its extras map and wickets list
+intact) or the fanned-out deliveries, with any ``match_id`` that tells the
+documents apart. Windows are partitioned by match and innings, which the
 game itself bounds to a few hundred balls.
 """
 
@@ -154,13 +154,14 @@ def innings_totals(balls: DataFrame) -> DataFrame:
             w["kind"] == "retired hurt", F.lit(False)))), F.lit(0))).cast("long").alias("wickets"))
 
 
-def match_margins(matches: DataFrame, balls: DataFrame) -> DataFrame:
+def match_margins(matches: DataFrame, totals: DataFrame) -> DataFrame:
     """Winning margin of each decided match: by runs when the winner batted
-    first, by wickets (10 minus wickets fallen) when it batted second."""
-    t = innings_totals(balls.where(F.col("innings_no") <= 2))
-    first = t.where("innings_no = 1").select("match_id", F.col("team").alias("t1"),
+    first, by wickets (10 minus wickets fallen) when it batted second.
+
+    ``totals`` comes from :func:`innings_totals`."""
+    first = totals.where("innings_no = 1").select("match_id", F.col("team").alias("t1"),
                                              F.col("total").alias("r1"))
-    second = t.where("innings_no = 2").select("match_id", F.col("team").alias("t2"),
+    second = totals.where("innings_no = 2").select("match_id", F.col("team").alias("t2"),
                                               F.col("total").alias("r2"),
                                               F.col("wickets").alias("w2"))
     decided = matches.where(F.col("match_result") == "Result Declared").select(

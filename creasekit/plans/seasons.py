@@ -14,54 +14,24 @@ from pyspark.sql import functions as F
 from creasekit.functions.text import first_date, has_key, match_result, null_if_token
 from creasekit.plans import clean, venues
 from creasekit.plans.scorecards import NOT_BOWLER_WICKETS, conceded, credited_wickets, is_legal
-from creasekit.schemas import INNINGS
 
 DOC = ["stg_file_name", "stg_file_row_number"]
 
 
-BALL_FIELDS = ("batter", "bowler", "non_striker", "runs", "extras", "wickets")
-
-
-def slim_innings(innings: Column, keep: tuple[str, ...]) -> Column:
-    """``innings`` with only the ball fields in ``keep``; the others become NULL.
-
-    The shape of the value is unchanged, so readers need not know which fields
-    were kept, but NULL fields cost next to nothing when the documents are
-    shuffled to pick their latest version.
-    """
-    ball = INNINGS.elementType["overs"].dataType.elementType["deliveries"].dataType.elementType
-
-    def delivery(d):
-        return F.struct(*[(d[f.name] if f.name in keep else F.lit(None).cast(f.dataType)).alias(f.name)
-                          for f in ball.fields])
-    return F.transform(innings, lambda i: F.struct(
-        i["team"].alias("team"),
-        F.transform(i["overs"], lambda o: F.struct(
-            o["over"].alias("over"),
-            F.transform(o["deliveries"], delivery).alias("deliveries"))).alias("overs")))
-
-
-def current(raw: DataFrame, *fields: str, innings: bool = False,
-            balls: tuple[str, ...] = BALL_FIELDS) -> DataFrame:
+def current(raw: DataFrame, *fields: str, innings: bool = False) -> DataFrame:
     """Current documents with the named ``info`` paths as top-level columns.
 
     ``fields`` are dotted paths under ``info`` (``outcome.winner`` becomes the
-    column ``outcome_winner``). With ``innings``, the innings keep the ball
-    fields named in ``balls``.
+    column ``outcome_winner``).
     """
     payload: list[Column] = [F.col(f"info.{f}").alias(f.replace(".", "_")) for f in fields]
-    if innings:
-        inn = F.col("innings") if set(balls) >= set(BALL_FIELDS) else slim_innings(F.col("innings"), balls)
-        payload.append(inn.alias("innings"))
-    return clean.current_documents(raw, payload)
+    return clean.current_documents(raw, payload + [F.col("innings")] * innings)
 
 
-def current_balls(raw: DataFrame, *fields: str, balls: tuple[str, ...] = BALL_FIELDS) -> DataFrame:
-    """Every ball of the current documents once, with the named ``info`` fields
-    and the ball fields named in ``balls`` (others NULL)."""
-    cur = current(raw, *fields, innings=True, balls=balls)
+def current_balls(raw: DataFrame, *fields: str) -> DataFrame:
+    """Every ball of the current documents once, with the named ``info`` fields."""
     keep = DOC + [f.replace(".", "_") for f in fields]
-    return clean.explode_balls(cur, keep)
+    return clean.explode_balls(current(raw, *fields, innings=True), keep)
 
 
 def season_points_table(raw: DataFrame) -> DataFrame:
@@ -82,7 +52,7 @@ def season_points_table(raw: DataFrame) -> DataFrame:
 
 def season_batting_leaders(raw: DataFrame) -> DataFrame:
     """Runs, balls, boundaries and innings per season and batter."""
-    b = current_balls(raw, "season", balls=("batter", "runs", "extras"))
+    b = current_balls(raw, "season")
     per_innings = b.groupBy("season", "batter", *DOC, "innings_no").agg(
         F.sum("runs").alias("runs"),
         F.count_if(~has_key(F.col("extras_map"), "wides")).alias("balls"),
@@ -98,7 +68,7 @@ def season_batting_leaders(raw: DataFrame) -> DataFrame:
 
 def season_bowling_leaders(raw: DataFrame) -> DataFrame:
     """Credited wickets, legal balls and runs conceded per season and bowler."""
-    b = current_balls(raw, "season", balls=("bowler", "runs", "extras", "wickets"))
+    b = current_balls(raw, "season")
     return b.groupBy("season", "bowler").agg(
         F.sum(credited_wickets()).cast("long").alias("wickets"),
         F.count_if(is_legal()).alias("legal_balls"),
@@ -119,14 +89,14 @@ def ranked_top(df: DataFrame, value: str, k: int, rank_name: str = "rank") -> Da
 
 def top_career_run_scorers(raw: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest career run scorers, ties at the cut included."""
-    b = current_balls(raw, balls=("batter", "runs"))
+    b = current_balls(raw)
     career = b.groupBy("batter").agg(F.sum("runs").cast("long").alias("runs"))
     return ranked_top(career, "runs", k).withColumn("rank", F.col("rank").cast("int"))
 
 
 def first_innings_totals(raw: DataFrame, *fields: str) -> DataFrame:
     """Total of innings 1 of each current document that has balls in it."""
-    b = current_balls(raw, *fields, balls=("runs",)).where(F.col("innings_no") == 1)
+    b = current_balls(raw, *fields).where(F.col("innings_no") == 1)
     keep = [f.replace(".", "_") for f in fields]
     return b.groupBy(*DOC, *keep).agg(F.sum("total").cast("long").alias("total"))
 
@@ -173,7 +143,7 @@ def phase(over: Column) -> Column:
 
 def phase_run_rates(raw: DataFrame) -> DataFrame:
     """Runs per over by phase, season and batting team, in innings 1 and 2."""
-    b = current_balls(raw, "season", balls=("runs", "extras")).where(F.col("innings_no") <= 2)
+    b = current_balls(raw, "season").where(F.col("innings_no") <= 2)
     agg = b.groupBy("season", F.col("team_name").alias("team"), phase(F.col("over")).alias("phase")).agg(
         F.sum("total").cast("long").alias("runs"),
         F.count_if(is_legal()).alias("legal_balls"))
@@ -183,7 +153,7 @@ def phase_run_rates(raw: DataFrame) -> DataFrame:
 
 def batter_strike_rates(raw: DataFrame, min_balls: int = 100) -> DataFrame:
     """Career strike rate of batters with at least ``min_balls`` balls faced."""
-    b = current_balls(raw, balls=("batter", "runs", "extras"))
+    b = current_balls(raw)
     agg = b.groupBy("batter").agg(
         F.sum("runs").cast("long").alias("runs"),
         F.count_if(~has_key(F.col("extras_map"), "wides")).alias("balls"))
@@ -193,7 +163,7 @@ def batter_strike_rates(raw: DataFrame, min_balls: int = 100) -> DataFrame:
 
 def bowler_economy_rates(raw: DataFrame, min_balls: int = 120) -> DataFrame:
     """Career economy of bowlers with at least ``min_balls`` legal balls."""
-    b = current_balls(raw, balls=("bowler", "runs", "extras"))
+    b = current_balls(raw)
     agg = b.groupBy("bowler").agg(
         F.count_if(is_legal()).alias("legal_balls"),
         F.sum(conceded()).cast("long").alias("runs_conceded"))
@@ -203,7 +173,7 @@ def bowler_economy_rates(raw: DataFrame, min_balls: int = 120) -> DataFrame:
 
 def highest_innings_totals(raw: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` highest totals of innings 1 and 2, ties at the cut included."""
-    b = current_balls(raw, balls=("runs",)).where(F.col("innings_no") <= 2)
+    b = current_balls(raw).where(F.col("innings_no") <= 2)
     t = b.groupBy(*DOC, "innings_no").agg(F.max("team_name").alias("team"),
                                           F.sum("total").cast("long").alias("total"))
     return (ranked_top(t, "total", k).withColumn("rank", F.col("rank").cast("int"))
@@ -226,7 +196,7 @@ def umpire_workload(raw: DataFrame) -> DataFrame:
 
 def extras_breakdown(raw: DataFrame) -> DataFrame:
     """Deliveries and runs per extra kind and season."""
-    b = current_balls(raw, "season", balls=("extras",))
+    b = current_balls(raw, "season")
     e = b.select("season", F.explode("extras_map").alias("extra_type", "__runs"))
     return e.groupBy("season", "extra_type").agg(F.count(F.lit(1)).alias("balls"),
                                                  F.sum("__runs").cast("long").alias("runs"))
@@ -234,7 +204,7 @@ def extras_breakdown(raw: DataFrame) -> DataFrame:
 
 def dismissal_kinds(raw: DataFrame) -> DataFrame:
     """Wicket entries per dismissal kind and season."""
-    b = current_balls(raw, "season", balls=("wickets",))
+    b = current_balls(raw, "season")
     w = b.select("season", F.explode("wickets").alias("__w")).select("season", F.col("__w.kind").alias("kind"))
     return w.groupBy("season", "kind").agg(F.count(F.lit(1)).alias("wickets"))
 
@@ -246,7 +216,7 @@ def season_fielding_leaders(raw: DataFrame) -> DataFrame:
     fielders may share a run-out, and each gets one; a fielder named twice for
     one wicket counts once.
     """
-    b = current_balls(raw, "season", balls=("bowler", "wickets"))
+    b = current_balls(raw, "season")
     w = b.select("season", "bowler", F.explode("wickets").alias("__w"))
     kind = F.col("__w.kind")
     players = (F.when(kind == "caught and bowled", F.array("bowler"))
@@ -265,7 +235,7 @@ def batter_recent_form(raw: DataFrame, innings: int = 10) -> DataFrame:
     Runs are summed per innings before the shuffle by batter, so a window holds
     one short row for each innings of a career.
     """
-    b = current_balls(raw, "dates", "event.match_number", balls=("batter", "runs"))
+    b = current_balls(raw, "dates", "event.match_number")
     scores = (b.where(F.col("batter").isNotNull())
                .groupBy(*DOC, "innings_no", "batter", first_date(F.col("dates")).alias("match_date"),
                         "event_match_number")
@@ -283,7 +253,7 @@ def runs_rollup_season_team(raw: DataFrame) -> DataFrame:
 
     ``level`` (2 detail, 1 season, 0 total) tells a subtotal from a NULL key.
     """
-    b = current_balls(raw, "season", balls=("runs",))
+    b = current_balls(raw, "season")
     r = b.rollup("season", F.col("team_name").alias("team")).agg(
         F.sum("total").cast("long").alias("runs"), F.grouping_id().alias("__g"))
     level = F.when(F.col("__g") == 0, 2).when(F.col("__g") == 1, 1).otherwise(0)
@@ -292,7 +262,7 @@ def runs_rollup_season_team(raw: DataFrame) -> DataFrame:
 
 def bowler_batter_matchups(raw: DataFrame) -> DataFrame:
     """Balls, runs and credited dismissals for every bowler and batter who met."""
-    b = current_balls(raw, balls=("bowler", "batter", "runs", "extras", "wickets"))
+    b = current_balls(raw)
     dismissed = F.coalesce(F.array_size(F.filter("wickets", lambda w: (w["player_out"] == F.col("batter"))
                                            & ~F.coalesce(w["kind"].isin(*NOT_BOWLER_WICKETS),
                                                          F.lit(False)))), F.lit(0))

@@ -1,10 +1,9 @@
 """Build the clean layer and the star from a raw table, each table at most once.
 
 A :class:`Star` holds the raw rows and the venue rules and builds the other
-tables on first use. By default each clean table numbers its own projection of
-the raw rows (so a job that needs only matches never shuffles innings). With
-``shared=True`` one numbering carries every column and feeds all three clean
-tables, which is what a full rebuild wants.
+tables on first use. All of them take the match numbers from one stored
+numbering of light columns; reports on balls are grouped by document where the
+documents lie, and get their match numbers last.
 """
 
 from __future__ import annotations
@@ -12,57 +11,57 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from creasekit.operators.lookup import sized
+from creasekit.operators.places import PLACE, with_place
 from creasekit.plans import clean, dims, facts, venues
 from creasekit.session import checkpoint_root
 
 
 class Star:
-    def __init__(self, raw: DataFrame, rules: list[venues.Rule], shared: bool = False,
-                 partitions: int | None = None):
-        self.raw = raw
+    def __init__(self, raw: DataFrame, rules: list[venues.Rule]):
+        self.raw = with_place(raw)
         self.rules = rules
-        self.shared = shared
-        self.partitions = partitions
 
     @cached_property
-    def _all_numbered(self) -> DataFrame:
-        return clean.number_raw(self.raw, clean.MATCH_SOURCE, clean.ROSTER_SOURCE,
-                                clean.BALL_SOURCE, partitions=self.partitions)
-
-    def _numbered(self, source) -> DataFrame:
-        if self.shared:
-            return self._all_numbered
-        return clean.number_raw(self.raw, source, partitions=self.partitions)
+    def numbers(self) -> DataFrame:
+        """The match number of every raw row, by its place."""
+        return clean.match_numbers(self.raw)
 
     # clean layer
     @cached_property
     def matches(self) -> DataFrame:
         """Clean matches, checkpointed once: every dimension and fact reads them."""
         checkpoint_root(self.raw.sparkSession)
-        return clean.match_details(self._numbered(clean.MATCH_SOURCE), self.rules).checkpoint(eager=True)
+        numbered = clean.number_raw(self.raw, clean.MATCH_SOURCE, self.numbers)
+        return clean.match_details(numbered, self.rules).checkpoint(eager=True)
 
     @cached_property
     def rosters(self) -> DataFrame:
-        return clean.player_rosters(self._numbered(clean.ROSTER_SOURCE))
-
-    @cached_property
-    def _ball_numbering(self) -> DataFrame:
-        return self._numbered(clean.BALL_SOURCE)
-
-    @cached_property
-    def deliveries_internal(self) -> DataFrame:
-        """Clean deliveries plus teams, season label and positions."""
-        return clean.deliveries(self._ball_numbering, internal=True)
+        return clean.player_rosters(self.raw, self.numbers)
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return self.deliveries_internal.select(*clean.DELIVERY_COLUMNS)
-
-    @cached_property
-    def balls(self) -> DataFrame:
-        """Every ball once, with match id, season, teams and positions."""
-        return clean.numbered_balls(self._ball_numbering)
+        return clean.deliveries(self.raw, self.numbers)
+
+    # reports per match
+    def per_match(self, report, fanned: bool = False) -> DataFrame:
+        """``report(balls)`` with match numbers as its ``match_id``.
+
+        The report groups its balls by ``match_id``, here the place of the
+        document; with ``fanned`` it gets a row per extra kind and wicket.
+        """
+        docs = self.raw.select(F.col(PLACE).alias("match_id"), "innings")
+        balls = clean.explode_balls(docs, ["match_id"])
+        numbers = self.numbers.withColumnRenamed(PLACE, "match_id")
+        return (report(clean.fan_out(balls) if fanned else balls).join(numbers, "match_id")
+                            .withColumn("match_id", F.col("match_number")).drop("match_number"))
+
+    def one_match(self, number: int) -> DataFrame:
+        """The raw row of one match, with its ``match_number``."""
+        # Match numbers are unique, so at most one row is broadcast.
+        return self.raw.join(F.broadcast(self.numbers.where(F.col("match_number") == number)), PLACE)
 
     # dimensions
     @cached_property
@@ -73,15 +72,15 @@ class Star:
     # facts
     @cached_property
     def match_fact(self) -> DataFrame:
-        return facts.match_fact(self.matches, self.deliveries, self.dims)
+        return facts.match_fact(self.matches, self.per_match(facts.team_partials, fanned=True), self.dims)
 
     @cached_property
     def delivery_fact(self) -> DataFrame:
         return facts.delivery_fact(self.deliveries, self.dims["team_dim"], self.dims["player_dim"])
 
     def delivery_fact_team_aware(self) -> DataFrame:
-        return facts.delivery_fact(self.deliveries_internal, self.dims["team_dim"],
-                                   self.dims["player_dim"], team_aware=True)
+        return facts.delivery_fact(clean.deliveries(self.raw, self.numbers, internal=True),
+                                   self.dims["team_dim"], self.dims["player_dim"], team_aware=True)
 
 
 DIMENSIONS = ("date_dim", "referee_dim", "tv_umpire_dim", "umpires_dim", "team_dim",
@@ -89,7 +88,7 @@ DIMENSIONS = ("date_dim", "referee_dim", "tv_umpire_dim", "umpires_dim", "team_d
 
 
 class _Dims(dict):
-    """A dict of dimensions that builds each one when first asked for."""
+    """A dict of dimensions that builds and stores each one when first asked for."""
 
     def __init__(self, star: Star):
         super().__init__()
@@ -102,6 +101,6 @@ class _Dims(dict):
             self.update(dims.value_dimensions(self._star.matches))
             return self[name]
         source = self._star.rosters if name == "player_dim" else self._star.matches
-        value = getattr(dims, name)(source)
+        value = sized(getattr(dims, name)(source))
         self[name] = value
         return value

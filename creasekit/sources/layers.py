@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creasekit.operators.lookup import sized
+
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` to the new folder ``<folder>/<name>`` and return the stored table.
@@ -38,18 +40,16 @@ def read_batches(spark, folder: str, committed: DataFrame | None = None) -> Data
     read; otherwise each batch's greatest attempt id, since every attempt of a
     batch holds the same rows.
     """
-    from creasekit.operators.lookup import bounded_broadcast
     rows = spark.read.parquet(folder)
     chosen = committed
     if chosen is None:
         chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(bounded_broadcast(chosen.select("batch_id", "attempt").distinct()),
+    return rows.join(sized(chosen.select("batch_id", "attempt").distinct()),
                      ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def conform_columns(df: DataFrame, schema) -> DataFrame:
     """``df`` in the column order and types of ``schema``; absent columns are typed NULLs."""
-    from pyspark.sql import functions as F
     have = set(df.columns)
     return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
                        for f in schema.fields])

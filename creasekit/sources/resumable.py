@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creasekit.operators.keys import with_dense_key
-from creasekit.operators.lookup import bounded_broadcast
+from creasekit.operators.lookup import sized
 from creasekit.schemas import RAW
 from creasekit.sources import landing
 
@@ -102,7 +102,7 @@ def committed_records(spark: SparkSession, state_dir: str) -> DataFrame:
     schema = T.StructType(RAW.fields + [T.StructField("batch_id", T.LongType()),
                                         T.StructField("attempt", T.StringType())])
     recs = spark.read.schema(schema).parquet(f"{state_dir}/records")
-    return (recs.join(bounded_broadcast(attempts), ["batch_id", "attempt"], "left_semi")
+    return (recs.join(sized(attempts), ["batch_id", "attempt"], "left_semi")
                 .drop("batch_id", "attempt"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from creasekit.operators.keys import with_dense_key
+from creasekit.operators.keys import with_dense_key, with_sum_before
 
 
 def test_dense_key_equals_row_number(spark):
@@ -36,3 +36,10 @@ def test_hot_key_is_split_across_partitions(spark):
                                      F.col("id"))
     got = with_dense_key(df, "k", ["hot", "id"], partitions=6)
     assert got.agg(F.min("k"), F.max("k"), F.countDistinct("k")).first() == (1, 3000, 3000)
+
+
+def test_sums_before_cross_block_borders(spark, monkeypatch):
+    monkeypatch.setattr("creasekit.operators.keys.BLOCK_ROWS", 7)
+    df = spark.range(1, 51).select(F.col("id").alias("n"), (F.col("id") % 4).alias("rows"))
+    got = {r.n: r.before for r in with_sum_before(df, "before", "n", "rows").collect()}
+    assert got == {n: sum(k % 4 for k in range(1, n)) for n in range(1, 51)}

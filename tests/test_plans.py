@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from creasekit import jobs
+from creasekit.operators.lookup import sized
 from creasekit.plans import clean, venues
 from creasekit.plans.star import Star
 from creasekit.sources import tables
@@ -57,8 +60,8 @@ def test_lookups_are_broadcast(spark, sf0001):
 
 
 def test_play_off_ranks_are_limited_before_the_shuffle(spark, sf0001):
-    numbered = clean.number_raw(tables.match_docs(spark, sf0001), clean.MATCH_SOURCE)
-    p = plan(clean.match_details(numbered, rules=[]))
+    matches = Star(tables.match_docs(spark, sf0001), []).matches
+    p = plan(clean.play_off_stages(matches))
     assert p.index("WindowGroupLimit") < p.rindex("WindowGroupLimit")  # partial and final
 
 
@@ -67,17 +70,20 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,cricket/json/x.json)]" in p
 
 
-def test_oversized_dimension_is_not_broadcast(spark):
-    from pyspark.sql import functions as F
-
-    from creasekit.operators.lookup import bounded_broadcast
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_only_small_dimensions_are_broadcast(spark):
+    fact = spark.range(0, 1000).select((F.col("id") % 50).alias("k"))
+    dim = sized(spark.range(0, 50).select(F.col("id").alias("k"), F.col("id").alias("v")))
+    assert "BroadcastHashJoin" in plan(fact.join(dim, "k"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
-        fact = spark.range(0, 1000).select((F.col("id") % 50).alias("k"))
-        dim = spark.range(0, 50).select(F.col("id").alias("k"), F.col("id").alias("v"))
-        small = plan(fact.join(bounded_broadcast(dim, max_rows=100), "k"))
-        large = plan(fact.join(bounded_broadcast(dim, max_rows=10), "k"))
-        assert "BroadcastHashJoin" in small
-        assert "BroadcastHashJoin" not in large
+        assert "BroadcastHashJoin" not in plan(sized(fact).join(dim, "k"))
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", ["season_batting_leaders", "batting_scorecard", "match_fact"])
+def test_innings_are_neither_shuffled_nor_sorted(spark, sf0001, job):
+    nodes = plan(worked(spark, sf0001, job)).split("\n\n")
+    moved = [n for n in nodes if re.match(r"\(\d+\) (Exchange|Sort)\b", n.strip())]
+    assert moved and not any(re.search(r"\binnings#", n) for n in moved)

@@ -58,11 +58,11 @@ def test_match_fact_measures(star):
 
 def test_batting_and_bowling_cards(star):
     bat = {r.batter: (r.runs, r.balls, r.fours, r.sixes, r.out, r.dismissal_kind)
-           for r in scorecards.batting_scorecard(star.balls).collect()}
+           for r in star.per_match(scorecards.batting_scorecard).collect()}
     assert bat == {"A1": (4, 2, 1, 0, False, None), "A2": (6, 1, 0, 1, False, None),
                    "B1": (5, 2, 0, 0, True, "caught")}
     bowl = {r.bowler: (r.legal_balls, r.runs_conceded, r.wickets, r.dots)
-            for r in scorecards.bowling_scorecard(star.balls).collect()}
+            for r in star.per_match(scorecards.bowling_scorecard).collect()}
     assert bowl == {"B1": (1, 5, 0, 0), "B2": (1, 6, 0, 0), "A1": (2, 5, 1, 1)}
 
 
