@@ -90,6 +90,22 @@ def test_repeated_passages_are_found_and_others_are_not(spark):
     assert all(r.end - r.begin >= 50 and r.similarity >= 0.8 for r in found)
 
 
+@pytest.mark.parametrize("size", [50, 100])
+def test_passages_in_another_order_are_all_found(spark, size):
+    rng = random.Random(7)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+
+    docs, repeated = [], set()
+    for k in range(0, 40, 2):
+        one, two = words(size), words(size)
+        docs += [(k, f"{one} {words(300)} {two}"), (k + 1, f"{two} {one}")]
+        repeated |= {(k + 1, 0, size, k, size + 300, 2 * size + 300), (k + 1, size, 2 * size, k, 0, size)}
+    found = passages.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {tuple(r)[:6] for r in found} == repeated
+
+
 def test_url_lists_hold_only_in_their_time(spark):
     def at(day):
         return datetime(2024, 1, day)
