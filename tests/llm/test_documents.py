@@ -90,6 +90,23 @@ def test_repeated_passages_are_found_and_others_are_not(spark):
     assert all(r.end - r.begin >= 50 and r.similarity >= 0.8 for r in found)
 
 
+def test_passages_of_frequent_lines_are_found(spark):
+    """The first documents have each line, but only later ones have both in a row."""
+    rng = random.Random(6)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+
+    docs, repeated = [], set()
+    for k in range(0, 240, 4):
+        one, two = words(25), words(25)
+        docs += [(k, f"{words(40)} {one} {words(40)}"), (k + 1, f"{words(40)} {two} {words(40)}"),
+                 (k + 2, f"{words(40)} {one} {two} {words(40)}"), (k + 3, f"{words(30)} {one} {two} {words(50)}")]
+        repeated.add((k + 3, 30, 80, k + 2, 40, 90))
+    found = passages.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {tuple(r)[:6] for r in found} == repeated
+
+
 @pytest.mark.parametrize("size", [50, 100])
 def test_passages_in_another_order_are_all_found(spark, size):
     rng = random.Random(7)
