@@ -41,6 +41,22 @@ def test_a_bad_host_is_rejected_and_a_small_one_is_not(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == kept
 
 
+def test_every_rule_judges_and_more_strictly_on_worse_hosts(spark):
+    """The texts with symbols, repeated lines and odd words are made up for the test."""
+    good = " ".join(f"word{i}" for i in range(100))
+    bad = {1: good + " #" * 5 + "$" * 20, 2: "\n".join([good] + ["again"] * 9), 3: " ".join(f"{i:015}" for i in range(100)),
+           4: " ".join(chr(0x4E00 + i) for i in range(100))}
+    doubtful = good + " " + "#" * 9  # just under the limit
+    rows = [(i, "fine", text) for i, text in bad.items()] + [(i, "fine", good) for i in range(10, 200)]
+    rows += [(i, "worse", bad[1] if i % 10 < 4 else good) for i in range(200, 300)]
+    rows += [(300, "fine", doubtful), (301, "worse", doubtful)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = quality.score(docs).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == {*range(10, 200), *(i for i in range(200, 300) if i % 10 >= 4), 300}
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {r.doc_id for r in found if r.kept}
+
+
 def test_odd_rows_of_every_operator(odd_documents, spark):
     assert quality.score(odd_documents).where("base_failed").count() == 6
     assert quality.score(odd_documents.limit(0)).count() == 0
