@@ -12,12 +12,14 @@ needs all pages of a host.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -49,8 +51,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SAME = frozenset("li dd dt tr td th option".split())
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?][^>]*>)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-#: A block with the same text on this many pages, among blocks that differ, belongs to the template.
-TEMPLATE_PAGES = 10
+#: A block with the same text beside this many different articles belongs to the template.
+TEMPLATE_ARTICLES = 10
 #: Wrappers that a task holds before it passes them on.
 HELD = 2_000
 
@@ -118,11 +120,42 @@ def _groups(paths: list[str]) -> list[list]:
     return groups
 
 
+@lru_cache(maxsize=10_000)
+def _is_aside(path: str) -> bool:
+    names = [name.split(".") for name in path.split("/")]
+    inside = False
+    for tag, *words in names:
+        inside |= tag in ("article", "main") or "main" in words
+        if tag in ASIDE_TAGS or ASIDE_WORDS.intersection(words):
+            return True
+        if (tag == "header" or "header" in words) and not (inside and names[-1][0] in _HEADINGS):
+            return True
+    return False
+
+
+@lru_cache(maxsize=10_000)
+def _is_marked(path: str) -> bool:
+    return any(n.split(".")[0] in ("article", "main") or "main" in n.split(".")[1:] for n in path.split("/"))
+
+
+def _article_code(blocks: list[tuple[str, str, int]]) -> int:
+    """A hash of the text that may be the page's article. Copies of an article have the same."""
+    texts = [(path, text) for path, text, _ in blocks if not _is_aside(path)]
+    marked = [text for path, text in texts if _is_marked(path)]
+    whole = "\n".join(marked or [text for _, text in texts])
+    return int.from_bytes(hashlib.blake2b(whole.encode("utf-8", "replace"), digest_size=8).digest())
+
+
 def page_wrapper(blocks: list[tuple[str, str, int]]) -> dict:
-    """The wrapper of a single page. A slot has its pages, characters, linked ones and its text if constant."""
+    """The wrapper of a single page.
+
+    A slot has its pages, characters, linked ones, its text if constant, and the
+    smallest codes of the different articles beside it, as many as make a template.
+    """
     slots: dict[str, list] = {}
+    article = _article_code(blocks)
     for path, text, linked in blocks:
-        slot = slots.setdefault(path, [1, 0, 0, text])
+        slot = slots.setdefault(path, [1, 0, 0, text, [article]])
         slot[1] += len(text)
         slot[2] += linked
         if slot[3] != text:
@@ -144,30 +177,18 @@ def align(a: dict, b: dict) -> dict:
     for path, slot in b["slots"].items():
         old = slots.get(path)
         slots[path] = [old[0] + slot[0], old[1] + slot[1], old[2] + slot[2],
-                       old[3] if old[3] == slot[3] else None] if old else slot
+                       old[3] if old[3] == slot[3] else None,
+                       sorted({*old[4], *slot[4]})[:TEMPLATE_ARTICLES]] if old else slot
     return {"pages": a["pages"] + b["pages"], "groups": groups, "slots": slots}
 
 
-def _is_aside(path: str) -> bool:
-    names = [name.split(".") for name in path.split("/")]
-    inside = False
-    for tag, *words in names:
-        inside |= tag in ("article", "main") or "main" in words
-        if tag in ASIDE_TAGS or ASIDE_WORDS.intersection(words):
-            return True
-        if (tag == "header" or "header" in words) and not (inside and names[-1][0] in _HEADINGS):
-            return True
-    return False
-
-
 def article_paths(wrapper: dict) -> tuple[list[str], list[str]]:
     """Blocks of the article, and those to take on pages that have none of them."""
     slots = {p: s for p, s in wrapper["slots"].items() if not _is_aside(p)}
-    marked = [p for p in slots if any(n.split(".")[0] in ("article", "main") or "main" in n.split(".")[1:]
-                                      for n in p.split("/"))]
+    marked = [p for p in slots if _is_marked(p)]
 
     def without_template(paths: list[str]) -> list[str]:
-        fixed = {p for p in paths if slots[p][3] is not None and slots[p][0] >= TEMPLATE_PAGES
+        fixed = {p for p in paths if slots[p][3] is not None and len(slots[p][4]) >= TEMPLATE_ARTICLES
                  and p.rpartition("/")[2].split(".")[0] not in _HEADINGS}
         return [p for p in paths if p not in fixed] if any(slots[p][3] is None for p in paths) else paths
 

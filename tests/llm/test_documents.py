@@ -61,6 +61,15 @@ def test_main_text_of_a_template(spark, tag):
     assert found == {i: f"Story {i} First part & bold {i} Second part {i} one two {i}" for i in range(12)}
 
 
+def test_copies_of_one_article_keep_all_their_text(spark):
+    page = "<html><body><article><h1>{0}</h1><p>Text {0}</p>{1}</article></body></html>"
+    rows = [(i, "http://a.example.com/", page.format("one", "<blockquote>Only here</blockquote>")) for i in range(12)]
+    rows += [(i, "http://a.example.com/", page.format(i, "")) for i in range(12, 15)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: "one Text one Only here" if i < 12 else f"{i} Text {i}" for i in range(15)}
+
+
 def test_streams_align_into_optional_and_repeated_groups():
     def wrapper(*paths):
         return main_text.page_wrapper([(p, p, 0) for p in paths])
