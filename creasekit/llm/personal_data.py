@@ -14,6 +14,7 @@ votes and the length of the run.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from itertools import accumulate
 
 import numpy as np
@@ -44,6 +45,11 @@ GAZETTEER = frozenset("""
     passwort pin private pwd schlüssel secret ssn tarjeta tel telefon teléfono téléphone token
 """.split())
 _RUN = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{8,}+=*")
+#: A value right after a gazetteer word: groups that hold digits, or any run after a colon or equals sign.
+_ANNOUNCED = re.compile(
+    r"(?<![^\W_])(?:" + "|".join(sorted(GAZETTEER, key=len, reverse=True)) + r")(?![^\W_])"
+    r"(?:[.:=\x20\"'`]{1,4}(?P<groups>(?=[A-Z(]{0,4}[0-9])[A-Z0-9()]+(?:[\x20/-][A-Z0-9]*[0-9][A-Z0-9]*)+)(?![^\W_])"
+    r"|\x20?[:=]\x20?[\"'`]?(?P<run>[^\s\"'`,;<>(){}]{5,}[^\s\"'`,;<>(){}.!?:]))", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 _FORM = re.compile(r"(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ghp_|sk-|xox[bp]-)[A-Za-z0-9_-]{12,})=*\Z")
 LABELERS = 4
@@ -95,7 +101,7 @@ def votes(text: str, start: int, end: int) -> list[int]:
     return [
         2 if _FORM.match(run) else 1 if run.isdigit() else 0,
         2 if GAZETTEER.intersection(near) else 0,
-        2 if re.search(r"[=:]\s*[\"'`]?\Z", before) else 1,
+        2 if re.search(r"[=:]\s*[\"'`]?\Z", before) or " " in run else 1,
         2 if kinds > 1 and len(set(run)) >= 10 else 1,
     ]
 
@@ -142,17 +148,19 @@ def _candidates(text: str) -> list[dict]:
     sure = exact_spans(text)
     spans = [{"start": a, "kind": k, "end": b, "pattern": -1} for a, k, b in sure]
     reach = list(accumulate((b for _, _, b in sure), max))
-    k = 0
-    for m in _RUN.finditer(text):
-        while k < len(sure) and sure[k][0] < m.end():
-            k += 1
-        if k == 0 or reach[k - 1] <= m.start():
-            spans.append({"start": m.start(), "kind": 4, "end": m.end(), "pattern": _pattern(text, *m.span())})
+    runs = [m.span() for m in _RUN.finditer(text)]
+    runs += [m.span(m.lastgroup) for m in _ANNOUNCED.finditer(text)]
+    done = 0
+    for start, end in sorted(runs, key=lambda s: (s[0], -s[1])):
+        k = bisect_left(sure, (end,))
+        if start >= done and (k == 0 or reach[k - 1] <= start):
+            spans.append({"start": start, "kind": 4, "end": end, "pattern": _pattern(text, start, end)})
+            done = end
     return sorted(spans, key=lambda s: (s["start"], s["kind"]))
 
 
 #: Bytes without which a text has no candidate.
-_MARKS = np.isin(np.arange(256), list(b"@0123456789"))
+_MARKS = np.isin(np.arange(256), list(b"@0123456789:="))
 
 
 def _candidate_rows(docs: DataFrame) -> DataFrame:

@@ -118,6 +118,16 @@ def test_secrets_are_told_from_other_numbers(spark):
     assert personal_data.redact(docs).where("doc_id = 1").first().text == 'see token = "<secret>" and'
 
 
+def test_announced_values_are_found_in_groups_and_without_digits(spark):
+    """The account, phone numbers and passwords are made up for the test."""
+    values = ["IBAN DE89 3704 0044 0532 0130 00", "Tel. 030 1234567", "password: correcthorse"]
+    rows = [(i, f"write {values[i % 4]} now" if i % 4 < 3 else f"about {10 ** 10 + i} people") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in personal_data.redact(docs).where("doc_id < 4").collect()}
+    assert found == {0: "write IBAN <secret> now", 1: "write Tel. <secret> now", 2: "write password: <secret> now",
+                     3: rows[3][1]}
+
+
 def test_permutation_round_trip():
     for size in (1, 2, 3, 17, 100, 9_999):
         places = sharding.permute(np.arange(size), size, seed=8)
