@@ -10,19 +10,16 @@ travel; tokens don't.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasekit.llm import words as W
+from creasekit.llm.tokens import default_tokenizer, load_encoder
 from creasekit.session import run_folder
 from creasekit.sources.layers import write_table
 
@@ -34,18 +31,9 @@ ITEMS = 250_000
 SLACK = 8
 FAN_IN = 8
 
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@lru_cache(maxsize=1)
-def load_tokenizer(ranks: str) -> tiktoken.Encoding:
-    """The byte-level encoding of a rank file; names of special tokens in texts are ordinary text."""
-    with open(ranks, "rb") as lines:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
-
-
 def cut(size: int, length: int) -> list[tuple[int, int]]:
     """Start and end of the pieces of a document: all full but the first."""
     first = size - (-(-size // length) - 1) * length
@@ -53,11 +41,11 @@ def cut(size: int, length: int) -> list[tuple[int, int]]:
     return list(zip([0, *ends], ends))
 
 
-def tokenize(docs: DataFrame, ranks: str, length: int = LENGTH) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """One row per piece of every document, with the checksum of its token ids."""
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode, rows = load_tokenizer(ranks).encode_ordinary, []
+        encode, rows = load_encoder(tokenizer), []
         for doc, text in zip(*map(pa.Array.to_pylist, batch.columns)):
             ids = np.array([*encode(text or ""), END_OF_TEXT], "<u4")
             rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(cut(len(ids), length))]
@@ -117,6 +105,20 @@ def _round(items: DataFrame, length: int) -> DataFrame:
     return items.mapInArrow(run, items.schema)
 
 
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per member of every sequence, with what lies before it there as ``offset``."""
+    for batch in batches:
+        members = batch.column(1)
+        rows, counts = members.flatten(), np.diff(members.offsets.to_numpy())
+        ends = np.cumsum(rows.field("length").to_numpy())
+        before = ends - rows.field("length").to_numpy()
+        first = np.cumsum(counts) - counts
+        sequence = np.repeat(batch.column(0).to_numpy(), counts)
+        offset = before - np.repeat(before[first], counts)
+        yield pa.RecordBatch.from_arrays([*rows.flatten(), pa.array(sequence), pa.array(offset)],
+                                         [*[f.name for f in rows.type], "sequence_id", "offset"])
+
+
 def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """``pieces`` (as from :func:`tokenize`) with ``sequence_id`` and ``offset``.
 
@@ -143,19 +145,17 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     for done in full:
         sequences = sequences.union(done)
     sequences = write_table(sequences.withColumn("sequence_id", F.monotonically_increasing_id()), folder, "sequences")
-    before = F.aggregate(F.expr("slice(members, 1, at)"), F.lit(0).cast("long"), lambda total, m: total + m["length"])
-    return (sequences.select("sequence_id", "members", F.posexplode("members").alias("at", "member"))
-            .select("member.*", "sequence_id", before.alias("offset")))
+    return sequences.select("sequence_id", "members").mapInArrow(_place, f"{_PIECE}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, ranks: str | None = None, length: int = LENGTH) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH) -> DataFrame:
     """Tokenize and pack every row of ``docs`` (``doc_id``, ``text``).
 
     Returns a row per piece: ``doc_id``, ``piece``, ``start``, ``length``,
     ``ids_crc32``, ``sequence_id``, ``offset``. A document is its tokens and an end
-    token, so a NULL or empty text has one token. ``ranks`` is the tokenizer's rank
-    file, by default ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``.
+    token, so a NULL or empty text has one token; an empty table gives no rows.
+    ``tokenizer`` is a tokenizer file, by default ``byte_bpe_50k.json`` in the folder
+    ``TOKENIZER_DIR``.
     """
-    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = write_table(tokenize(docs, ranks, length), run_folder(docs.sparkSession, "packing"), "pieces")
+    pieces = write_table(tokenize(docs, tokenizer or default_tokenizer(), length), run_folder(docs.sparkSession, "packing"), "pieces")
     return pack(pieces, length)

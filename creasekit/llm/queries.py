@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasekit.llm import (
-    decontamination, main_text, near_duplicates, packing, passages, personal_data, quality, sharding, toxicity)
+    decontamination, main_text, near_duplicates, packing, passages, personal_data, quality, sharding, token_files, toxicity)
 from creasekit.sources.tables import read_table
 
 
@@ -66,3 +66,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids begin in the files written for all documents, and their checksum."""
+    folder = token_files.write_token_files(read_table(spark, data_dir, "documents"))
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -11,15 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creasekit.llm import main_text, packing, passages, toxicity, url_lists
+from creasekit.llm import main_text, packing, passages, tokens, toxicity, url_lists
 
 
 def test_tokens_are_those_of_the_tokenizer_file():
-    folder = os.environ["TOKENIZER_DIR"]
-    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    ours = packing.load_tokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    for text in ("a  b\n\n c\t\td", "ÀÉñ ½ ² ٣ 漢字かな", "don't we'll I'M", "  ", "\r\n \r\n", ""):
-        assert ours.encode_ordinary(text) == whole.encode(text, add_special_tokens=False).ids
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, encode = Tokenizer.from_file(file), tokens.load_encoder(file)
+    for text in ("a  b\n\n c\t\td", "ÀÉñ ½ ² ٣ 漢字かな", "don't we'll I'M", "  ", "\r\n \r\n", "",
+                 "one<|endoftext|>two", "far" + " " * 1_000_000 + "away", "\n" * 1_000_000):
+        assert encode(text) == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_sequences_are_full_and_hold_every_piece_once(odd_documents):
