@@ -8,17 +8,18 @@ write files put them in a fresh folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasekit.operators import quality
-from creasekit.plans import (clean, corrections, dims, models, profiles, rebuild, ratings, scorecards,
+from creasekit.plans import (clean, corrections, dims, models, profiles, rebuild, ratings, refresh, scorecards,
                              scorekeeping, seasons, venues)
 from creasekit.plans.star import Star
-from creasekit.schemas import RAW, REQUIRED_COLUMNS
+from creasekit.schemas import RAW, REQUIRED_COLUMNS, TABLE_COLUMNS
 from creasekit.session import run_folder
-from creasekit.sources import landing, resumable, tables
+from creasekit.sources import csv_import, current, landing, resumable, tables
 from creasekit.sources.layers import append_table, read_batches, write_table
 from creasekit.streaming import landing_stream
 
@@ -341,6 +342,38 @@ def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild.export_star(spark, t, folder)
 
 
+def import_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the exported star back into typed tables, and profile every column.
+
+    Values that don't fit their declared type are logged by table and column.
+    """
+    exported, folder = run_folder(spark, "export"), run_folder(spark, "import")
+    rebuild.export_star(spark, _star_tables(spark, data_dir)[1], exported)
+    profiles = []
+    for name in rebuild.EXPORT_ORDER:
+        table, misfits = csv_import.import_table(spark, f"{exported}/{name}", TABLE_COLUMNS[name], folder, name)
+        for column, rows in misfits.items():
+            log.warning("%s: %d values of %s don't fit its type", name, rows, column)
+        profiles.append(csv_import.profile_columns(table, name))
+    return reduce(DataFrame.union, profiles)
+
+
+def refresh_current_star(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the current tables of the star, and again once new files have landed.
+
+    Tables stand under fixed names in ``root`` (see :mod:`creasekit.sources.current`).
+    Returns the rows that a reader finds under each name after both refreshes.
+    """
+    root = root or run_folder(spark, "current")
+    rules = venues.load_rules(tables.venue_rules(spark, data_dir))
+    refresh.refresh_star(tables.match_docs(spark, data_dir), rules, root)
+    before = refresh.count_current(spark, root)
+    refresh.refresh_star(upsert_raw_matches(spark, data_dir), rules, root)
+    after = refresh.count_current(spark, root)
+    return spark.createDataFrame([(name, before[name], rows) for name, rows in after.items()],
+                                 "table_name string, rows_before long, rows_after long")
+
+
 def build_star_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files through raw, clean and consumption layers to the CSV export."""
     rules = venues.load_rules(tables.venue_rules(spark, data_dir))
@@ -370,11 +403,18 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw layer with re-delivered files replaced by their latest records."""
-    folder = run_folder(spark, "raw")
-    parsed = landing.stage(tables.landing_files(spark, data_dir), folder)
-    merged = landing.upsert(tables.match_docs(spark, data_dir), landing.accepted_records(parsed), parsed)
-    return write_table(merged, folder, "match_docs")
+    """The raw layer with re-delivered files replaced by their latest records.
+
+    The merged table takes the place of the given one in one step, for all who
+    read ``match_docs`` as the current table of the run's folder.
+    """
+    root = run_folder(spark, "raw")
+    current.publish(spark, root, {"match_docs": {"": tables.table_path(data_dir, "match_docs")}})
+    raw = current.read_current(spark, current.snapshot(spark, root), "match_docs")
+    parsed = landing.stage(tables.landing_files(spark, data_dir), root)
+    write_table(landing.upsert(raw, landing.accepted_records(parsed), parsed), root, "merged")
+    current.publish(spark, root, {"match_docs": {"": f"{root}/merged"}})
+    return current.read_current(spark, current.snapshot(spark, root), "match_docs")
 
 
 def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,3 +182,56 @@ FACT_LIMITS = (
        ("delivery_fact", "extra_type", "length", 0, 255),
        ("delivery_fact", "player_out_kind", "length", 0, 255)]
 )
+
+
+def _columns(text: str) -> list[tuple[str, str]]:
+    """(name, type) pairs from alternating words."""
+    words = text.split()
+    return list(zip(words[::2], words[1::2]))
+
+
+_FILE = "stg_file_name string stg_file_row_number bigint stg_file_hashkey string stg_modified_ts timestamp_ntz"
+
+# Declared columns of every table of the star, in order.
+TABLE_COLUMNS = {
+    "match_docs": [(f.name, f.dataType.simpleString()) for f in RAW.fields],
+    "clean_match_details": _columns(f"""
+        match_number bigint match_type string season_match_number int play_offs string season string team_type string
+        overs int city string venue string match_referee string tv_umpire string umpire1 string umpire2 string date date
+        gender string first_team string second_team string match_result string winner string toss_winner string
+        toss_decision string {_FILE}"""),
+    "clean_player_rosters": _columns(f"id bigint match_number bigint season int team string player_name string {_FILE}"),
+    "clean_deliveries": _columns(f"""
+        delivery_id bigint match_id bigint season int team_name string innings_no int over int ball_no int bowler string
+        batter string non_striker string runs int extras int total int extra_type string extra_runs int player_out string
+        player_out_kind string player_out_fielders array<struct<name:string>> {_FILE}"""),
+    "date_dim": _columns("""
+        date_id bigint full_dt date day int month int year int quarter int dayofweek int dayofmonth int dayofyear int
+        dayofweekname string isweekend boolean"""),
+    "referee_dim": _columns("referee_id bigint referee string"),
+    "tv_umpire_dim": _columns("tv_umpire_id bigint tv_umpire string"),
+    "umpires_dim": _columns("umpire_id bigint umpire string"),
+    "team_dim": _columns("team_id bigint team_name string"),
+    "season_dim": _columns("season_id bigint season string"),
+    "player_dim": _columns("player_id bigint player_name string team_name string season_name string"),
+    "venue_dim": [("venue_id", "bigint"), ("venue_name", "string"), ("city", "string"), *VENUE_ATTRIBUTES],
+    "match_type_dim": _columns("match_type_id bigint match_type string"),
+    "play_off_dim": _columns("play_off_id bigint play_offs string"),
+    "match_fact": [
+        *_columns("""
+            match_id bigint season_id bigint season_match int play_off_id bigint date_id bigint referee_id bigint
+            tv_umpire_id bigint umpire_id1 bigint umpire_id2 bigint team_a_id bigint team_b_id bigint venue_id bigint
+            match_type_id bigint total_overs int balls_per_over int"""),
+        *[(f"{measure}_by_team_{side}", "bigint") for side in "ab" for measure in (
+            "overs_played", "bowls_played", "extra_bowls_played", "extra_runs_scored", "fours", "sixes", "total_score",
+            "wicket_lost")],
+        *_columns("toss_winner_team_id bigint toss_decision string match_result string winner_team_id bigint")],
+    "delivery_fact": _columns("""
+        delivery_id bigint match_id bigint team_id bigint bowler_id bigint batter_id bigint non_striker_id bigint over int
+        runs int extra_runs int extra_type string player_out string player_out_kind string"""),
+}
+
+
+def ddl(table: str) -> str:
+    """The declared columns of a table as a schema for readers."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in TABLE_COLUMNS[table])
