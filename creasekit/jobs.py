@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creasekit.operators import quality
+from creasekit.operators import lasting_keys, quality
 from creasekit.plans import (clean, corrections, dims, models, profiles, rebuild, ratings, refresh, scorecards,
                              scorekeeping, seasons, venues)
 from creasekit.plans.star import Star
@@ -89,6 +89,19 @@ def venue_dim_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.enrich_venues(star.dims["venue_dim"], tables.venue_ref(spark, data_dir))
 
 
+def lasting_dimension_keys(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Ids of all dimension members that stay valid when new match files arrive.
+
+    The stored keys in ``folder`` first take in the members of the raw layer and then
+    those of the raw layer with all landed files.
+    """
+    keys = f"{folder or run_folder(spark, 'keys')}/keys"
+    for raw in (tables.match_docs(spark, data_dir), upsert_raw_matches(spark, data_dir)):
+        star = Star(raw, venues.load_rules(tables.venue_rules(spark, data_dir)))
+        lasting_keys.add_members(dims.members(dims.all_dimensions(star.matches, star.rosters)), keys)
+    return lasting_keys.read_keys(spark, keys)
+
+
 # ----------------------------------------------------------------------- facts
 
 def match_fact(spark: SparkSession, data_dir: str) -> DataFrame:

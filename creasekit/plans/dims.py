@@ -6,13 +6,15 @@ order of that value with :func:`creasekit.operators.keys.with_dense_key`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasekit.functions.calendar import calendar_columns
 from creasekit.operators.keys import with_dense_key
 from creasekit.operators.lookup import sized
-from creasekit.schemas import VENUE_ATTRIBUTES
+from creasekit.schemas import NATURAL_KEYS, PRIMARY_KEYS, VENUE_ATTRIBUTES
 
 NA = "NA"
 
@@ -104,3 +106,17 @@ def date_dim(matches: DataFrame, first=None, last=None) -> DataFrame:
     days = bounds.select("lo", F.explode(F.sequence("lo", "hi")).alias("d"))
     return days.select((F.datediff("d", "lo") + 1).cast("long").alias("date_id"),
                        *calendar_columns(F.col("d")))
+
+
+def all_dimensions(matches: DataFrame, rosters: DataFrame) -> dict[str, DataFrame]:
+    """The ten dimensions by name."""
+    return {**value_dimensions(matches), "player_dim": player_dim(rosters), "venue_dim": venue_dim(matches),
+            "date_dim": date_dim(matches)}
+
+
+def members(dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Every member of the dimensions: ``dimension``, ``id`` and ``member``, its natural key as text."""
+    return reduce(DataFrame.unionByName, [
+        dimensions[name].select(F.lit(name).alias("dimension"), F.col(PRIMARY_KEYS[name]).alias("id"),
+                                F.array(*[F.col(c).cast("string") for c in natural]).alias("member"))
+        for name, natural in NATURAL_KEYS.items()])

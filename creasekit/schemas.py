@@ -122,6 +122,20 @@ PRIMARY_KEYS = {
     "match_fact": "match_id",
 }
 
+# What tells the members of a dimension apart, beside its key.
+NATURAL_KEYS = {
+    "date_dim": ["full_dt"],
+    "referee_dim": ["referee"],
+    "tv_umpire_dim": ["tv_umpire"],
+    "umpires_dim": ["umpire"],
+    "team_dim": ["team_name"],
+    "season_dim": ["season"],
+    "player_dim": ["player_name", "team_name", "season_name"],
+    "venue_dim": ["venue_name", "city"],
+    "match_type_dim": ["match_type"],
+    "play_off_dim": ["play_offs"],
+}
+
 # Columns declared NOT NULL (table -> columns).
 REQUIRED_COLUMNS = {
     "clean_match_details": ["match_number"],
