@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creasekit.operators import lasting_keys, quality
-from creasekit.plans import (clean, corrections, dims, models, profiles, rebuild, ratings, refresh, scorecards,
-                             scorekeeping, seasons, venues)
+from creasekit.plans import (clean, corrections, dims, incremental, models, profiles, ratings, rebuild, refresh,
+                             scorecards, scorekeeping, seasons, venues)
 from creasekit.plans.star import Star
 from creasekit.schemas import RAW, REQUIRED_COLUMNS, TABLE_COLUMNS
 from creasekit.session import run_folder
@@ -387,6 +387,20 @@ def refresh_current_star(spark: SparkSession, data_dir: str, root: str | None =
                                  "table_name string, rows_before long, rows_after long")
 
 
+def update_star_incrementally(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring a stored star up to date with landed files; the match fact with names, and what changed in it.
+
+    Innings of unchanged files are not read again (see :mod:`creasekit.plans.incremental`).
+    """
+    root = root or run_folder(spark, "star")
+    rules = venues.load_rules(tables.venue_rules(spark, data_dir))
+    incremental.update_star(tables.match_docs(spark, data_dir), rules, root)
+    before = incremental.named_match_fact(spark, current.snapshot(spark, root))
+    parsed = landing.stage(tables.landing_files(spark, data_dir), run_folder(spark, "landed"))
+    incremental.update_star(landing.latest_versions(landing.accepted_records(parsed), parsed), rules, root)
+    return incremental.compare_match_facts(before, incremental.named_match_fact(spark, current.snapshot(spark, root)))
+
+
 def build_star_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files through raw, clean and consumption layers to the CSV export."""
     rules = venues.load_rules(tables.venue_rules(spark, data_dir))

@@ -18,11 +18,13 @@ PLACE = "row_place"
 
 
 def with_place(df: DataFrame) -> DataFrame:
-    """Add ``row_place`` to the rows of a stored table.
+    """Add ``row_place`` to the rows of a stored table, unless they have it.
 
     Rows that do not come from files are stored first. Pass tables, not
     results of joins or generators, whose rows share the place of their source.
     """
+    if PLACE in df.columns:
+        return df
     place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     try:
         return df.withColumn(PLACE, place)

@@ -134,10 +134,10 @@ def stage_labels(season: Column, semi_final_seasons=SEMI_FINAL_SEASONS) -> Colum
              .otherwise(F.array(*[F.lit(x) for x in QUALIFIER_FORMAT])))
 
 
-def play_off_stages(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -> DataFrame:
+def play_off_stages(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS, order: str = "match_number") -> DataFrame:
     """The stage label of each play-off match: matches without a season match
-    number are ranked by ``match_number`` within their season and take that
-    season's label at their rank.
+    number are ranked by ``order`` within their season and take that season's
+    label at their rank.
 
     Only ranks up to the longest format carry a label, and the rank window is
     filtered to them, so Spark limits each season to that many rows inside
@@ -145,9 +145,9 @@ def play_off_stages(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -
     holds most of the rows never lands whole in one task.
     """
     rounds = max(len(SEMI_FINAL_FORMAT), len(QUALIFIER_FORMAT))
-    by_season = Window.partitionBy("season").orderBy("match_number")
+    by_season = Window.partitionBy("season").orderBy("__order")
     ranked = (matches.where(F.col("season_match_number").isNull())
-                     .select("match_number", "season")
+                     .select("match_number", "season", F.col(order).alias("__order"))
                      .withColumn("__rank", F.rank().over(by_season))
                      .where(F.col("__rank") <= rounds))
     return ranked.select(F.col("match_number").alias("__m"),
@@ -155,9 +155,9 @@ def play_off_stages(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -
                                F.col("__rank") - 1).alias("__stage"))
 
 
-def label_play_offs(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS) -> DataFrame:
+def label_play_offs(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS, order: str = "match_number") -> DataFrame:
     """Add ``play_offs``: the stage of a play-off match, ``NA`` for every other row."""
-    stages = sized(play_off_stages(matches, semi_final_seasons))
+    stages = sized(play_off_stages(matches, semi_final_seasons, order))
     return (matches.join(stages, F.col("match_number") == F.col("__m"), "left")
                    .withColumn("play_offs", F.coalesce(F.col("__stage"), F.lit(NO_STAGE)))
                    .drop("__m", "__stage"))

@@ -118,7 +118,7 @@ DELIVERY_FACT_COLUMNS = ["delivery_id", "match_id", "team_id", "bowler_id", "bat
 
 
 def delivery_fact(deliveries: DataFrame, team_dim: DataFrame, player_dim: DataFrame,
-                  team_aware: bool = False) -> DataFrame:
+                  team_aware: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Delivery fact keyed to the batting team and three player roles.
 
     By default each role matches ``player_dim`` on name and season only, so a
@@ -126,7 +126,8 @@ def delivery_fact(deliveries: DataFrame, team_dim: DataFrame, player_dim: DataFr
     surplus is reported by the row-count reconciliation). With ``team_aware`` the batter and non-striker must
     also belong to the batting team and the bowler to the other listed team;
     each delivery row then appears at most once. ``deliveries`` must carry
-    ``first_team`` and ``second_team`` in that mode.
+    ``first_team`` and ``second_team`` in that mode. ``keep`` names columns of
+    ``deliveries`` to add at the end.
     """
     d = deliveries.withColumn("__season", F.col("season").cast("string"))
     if team_aware:
@@ -149,5 +150,5 @@ def delivery_fact(deliveries: DataFrame, team_dim: DataFrame, player_dim: DataFr
         F.coalesce(F.col("extra_runs"), F.lit(0)).alias("extra_runs"),
         F.coalesce(F.col("extra_type"), F.lit("None")).alias("extra_type"),
         F.coalesce(F.col("player_out"), F.lit("None")).alias("player_out"),
-        F.coalesce(F.col("player_out_kind"), F.lit("None")).alias("player_out_kind"),
+        F.coalesce(F.col("player_out_kind"), F.lit("None")).alias("player_out_kind"), *keep,
     )

@@ -65,6 +65,24 @@ def read_current(spark: SparkSession, tables: Snapshot, name: str, parts: list[s
     return reader.parquet(*chosen)
 
 
+def part_name(value: str | int | None) -> str:
+    """The name of the part that holds the rows of one value, fit for a folder."""
+    return "null" if value is None else f"v{str(value).encode().hex()}"
+
+
+def write_parts(df: DataFrame, by: str, folder: str) -> dict[str, str]:
+    """Write the rows of each value of the column ``by`` to a folder of its own under the new ``folder``.
+
+    Returns the folder of each part. A value with very many rows is written by several tasks.
+    """
+    name = F.when(F.col(by).isNull(), "null").otherwise(F.concat(F.lit("v"), F.lower(F.hex(F.encode(F.col(by).cast("string"), "UTF-8")))))
+    df.withColumn("part", name).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+    parts = df.sparkSession.read.parquet(folder)
+    # Only the names of the folders are read.
+    names = [row.part for row in parts.select("part").distinct().collect()] if "part" in parts.columns else []
+    return {part: f"{folder}/part={part}" for part in names}
+
+
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Make every current table a temporary view under its name; returns the names."""
     tables = snapshot(spark, root)

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creasekit.operators.lookup import sized
 
+#: Jobs that one session runs side by side.
+AT_ONCE = 6
+
+T = TypeVar("T")
+
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` to the new folder ``<folder>/<name>`` and return the stored table.
@@ -22,6 +30,16 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def at_once(steps: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent steps side by side; small jobs then fill the cores that others leave idle.
+
+    If one fails, the others end and its error is raised.
+    """
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        running = {name: pool.submit(step) for name, step in steps.items()}
+    return {name: step.result() for name, step in running.items()}
+
+
 def write_attempt(df: DataFrame, folder: str, batch_id: int) -> str:
     """Write one batch to ``<folder>/batch_id=<b>/attempt=<new id>``; return the attempt id.
 
