@@ -3,10 +3,9 @@
 A page is read as a stream of text blocks, each named by the elements around it.
 The pages of a host come from few templates, so their streams are aligned one
 after another into one union-free expression, the host's wrapper: where streams
-differ, blocks become optional; blocks that come back become repeated groups; a
-block whose text differs between pages becomes a text slot, and one whose text
-doesn't is part of the template. The wrapper then says which blocks hold the
-article. Every page takes part. Partial wrappers are merged like pages, so no task
+differ, blocks become optional; blocks that come back become repeated groups;
+text that is the same on all pages is part of the template, and other text fills
+slots. The wrapper then says which groups hold the article. Every page takes part. Partial wrappers are merged like pages, so no task
 needs all pages of a host.
 """
 
@@ -51,16 +50,22 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SAME = frozenset("li dd dt tr td th option".split())
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[!?][^>]*>)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-#: A block with the same text beside this many different articles belongs to the template.
-TEMPLATE_ARTICLES = 10
+#: Parts of a class that tell what a page has or lacks, as in "no-sidebar".
+ABOUT_PAGE = frozenset("has hide is layout no not page single with without".split())
+#: Elements that no class can put aside.
+BODIES = frozenset("html body main article".split())
+#: A class can't put aside an element that holds this share of a host's text.
+WHOLE = 0.95
+#: Wrappers of one host that are merged in one group at a time, at each level.
+LANES = (1024, 32, 1)
 #: Wrappers that a task holds before it passes them on.
 HELD = 2_000
 
 
 def _name(tag: str, attributes: str) -> str:
-    words = [w for m in _NAMES.finditer(attributes) for w in re.split(r"[\W_]+", "".join(filter(None, m.groups())).lower())
-             if w.isalpha()] if "=" in attributes else []
-    return ".".join([tag, *words])
+    """The element's tag and its classes, ids and roles, such as ``div.site-footer``."""
+    names = "".join(f" {''.join(filter(None, m.groups()))}" for m in _NAMES.finditer(attributes)) if "=" in attributes else ""
+    return ".".join([tag, *re.sub(r"[^\w\s-]", "", names.lower()).split()])
 
 
 def text_blocks(page: str) -> list[tuple[str, str, int]]:
@@ -120,47 +125,53 @@ def _groups(paths: list[str]) -> list[list]:
     return groups
 
 
+@lru_cache(maxsize=10_000)
+def _elements(path: str) -> list[tuple[str, list[list[str]]]]:
+    """The tag of every element of a path, and its names in their parts."""
+    return [(tag, [re.split(r"[\W_]+", name) for name in names]) for tag, *names in (e.split(".") for e in path.split("/"))]
+
+
+@lru_cache(maxsize=10_000)
+def _is_marked(path: str) -> bool:
+    """Whether the page itself says that this is the article."""
+    return any(tag in ("article", "main") or tag not in BODIES and any("main" in n for n in names) for tag, names in _elements(path))
+
+
 @lru_cache(maxsize=10_000)
 def _is_aside(path: str) -> bool:
-    names = [name.split(".") for name in path.split("/")]
+    """Whether an element's tag says that it holds no article text."""
     inside = False
-    for tag, *words in names:
-        inside |= tag in ("article", "main") or "main" in words
-        if tag in ASIDE_TAGS or ASIDE_WORDS.intersection(words):
-            return True
-        if (tag == "header" or "header" in words) and not (inside and names[-1][0] in _HEADINGS):
+    for tag, names in _elements(path):
+        inside |= tag in ("article", "main")
+        if tag in ASIDE_TAGS or tag == "header" and not (inside and path.rpartition("/")[2].split(".")[0] in _HEADINGS):
             return True
     return False
 
 
 @lru_cache(maxsize=10_000)
-def _is_marked(path: str) -> bool:
-    return any(n.split(".")[0] in ("article", "main") or "main" in n.split(".")[1:] for n in path.split("/"))
+def _named_aside(path: str) -> list[str]:
+    """The elements of a path (as paths) whose names say so."""
+    steps = path.split("/")
+    return ["/".join(steps[:k + 1]) for k, (tag, names) in enumerate(_elements(path)) if tag not in BODIES
+            and any(ASIDE_WORDS.intersection(n) and not ABOUT_PAGE.intersection(n) for n in names)]
 
 
-def _article_code(blocks: list[tuple[str, str, int]]) -> int:
-    """A hash of the text that may be the page's article. Copies of an article have the same."""
-    texts = [(path, text) for path, text, _ in blocks if not _is_aside(path)]
-    marked = [text for path, text in texts if _is_marked(path)]
-    whole = "\n".join(marked or [text for _, text in texts])
-    return int.from_bytes(hashlib.blake2b(whole.encode("utf-8", "replace"), digest_size=8).digest())
+def _text_code(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
 
 
 def page_wrapper(blocks: list[tuple[str, str, int]]) -> dict:
-    """The wrapper of a single page.
+    """The wrapper of a single page: groups of its stream, characters and linked ones by path, and codes of its texts.
 
-    A slot has its pages, characters, linked ones, its text if constant, and the
-    smallest codes of the different articles beside it, as many as make a template.
+    ``pages`` has the code of the whole page. Of a wrapper of several pages, it has two different ones if there are.
     """
-    slots: dict[str, list] = {}
-    article = _article_code(blocks)
+    slots: dict[str, list[int]] = {}
     for path, text, linked in blocks:
-        slot = slots.setdefault(path, [1, 0, 0, text, [article]])
-        slot[1] += len(text)
-        slot[2] += linked
-        if slot[3] != text:
-            slot[3] = None
-    return {"pages": 1, "groups": _groups([b[0] for b in blocks]), "slots": slots}
+        slot = slots.setdefault(path, [0, 0])
+        slot[0] += len(text)
+        slot[1] += linked
+    fixed = sorted({_text_code(text) for _, text, _ in blocks})
+    return {"pages": [_text_code(repr(fixed))], "groups": _groups([b[0] for b in blocks]), "slots": slots, "fixed": fixed}
 
 
 def align(a: dict, b: dict) -> dict:
@@ -175,33 +186,38 @@ def align(a: dict, b: dict) -> dict:
         groups = _groups(merged)
     slots = dict(a["slots"])
     for path, slot in b["slots"].items():
-        old = slots.get(path)
-        slots[path] = [old[0] + slot[0], old[1] + slot[1], old[2] + slot[2],
-                       old[3] if old[3] == slot[3] else None,
-                       sorted({*old[4], *slot[4]})[:TEMPLATE_ARTICLES]] if old else slot
-    return {"pages": a["pages"] + b["pages"], "groups": groups, "slots": slots}
+        slots[path] = [x + y for x, y in zip(slots.get(path, (0, 0)), slot)]
+    return {"pages": sorted({*a["pages"], *b["pages"]})[:2], "groups": groups, "slots": slots,
+            "fixed": sorted({*a["fixed"]}.intersection(b["fixed"]))}
 
 
 def article_paths(wrapper: dict) -> tuple[list[str], list[str]]:
     """Blocks of the article, and those to take on pages that have none of them."""
     slots = {p: s for p, s in wrapper["slots"].items() if not _is_aside(p)}
+    weight: dict[str, int] = defaultdict(int)
+    for path, (size, _) in slots.items():
+        steps = path.split("/")
+        for k in range(len(steps)):
+            weight["/".join(steps[:k + 1])] += size
+    total = sum(size for size, _ in slots.values())
+    slots = {p: s for p, s in slots.items() if all(weight[e] >= WHOLE * total for e in _named_aside(p))}
     marked = [p for p in slots if _is_marked(p)]
 
-    def without_template(paths: list[str]) -> list[str]:
-        fixed = {p for p in paths if slots[p][3] is not None and len(slots[p][4]) >= TEMPLATE_ARTICLES
-                 and p.rpartition("/")[2].split(".")[0] not in _HEADINGS}
-        return [p for p in paths if p not in fixed] if any(slots[p][3] is None for p in paths) else paths
-
-    others = without_template([p for p in slots if p not in set(marked) and slots[p][2] < 0.5 * slots[p][1]])
-    # The smallest element around most of the remaining text.
-    weight: dict[str, float] = defaultdict(float)
-    for p in others:
-        names = p.split("/")[:-1]
-        for k in range(len(names)):
-            weight["/".join(names[:k + 1])] += slots[p][1]
-    total = sum(slots[p][1] for p in others)
+    # Groups of the stream that hold text rather than links.
+    others = []
+    for _, paths in wrapper["groups"]:
+        own = [p for p in paths if p in slots and not _is_marked(p)]
+        if sum(slots[p][1] for p in own) < 0.5 * sum(slots[p][0] for p in own):
+            others += own
+    # The smallest element around most of them.
+    weight.clear()
+    for path in others:
+        steps = path.split("/")[:-1]
+        for k in range(len(steps)):
+            weight["/".join(steps[:k + 1])] += slots[path][0]
+    total = sum(slots[p][0] for p in others)
     around = max((k for k, v in weight.items() if v >= 0.7 * total), key=lambda k: k.count("/"), default="")
-    return without_template(marked), [p for p in others if p.startswith(f"{around}/" if around else "")]
+    return marked, [p for p in others if p.startswith(f"{around}/" if around else "")]
 
 
 def _merge_frames(key: list[str]):
@@ -236,11 +252,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         yield out()
 
     parts = pages.select("host", "blocks").mapInArrow(partial, "host string, wrapper string")
-    parts = parts.withColumn("lane", F.pmod(F.xxhash64("wrapper"), F.lit(32)).cast("int"))
-    parts = parts.groupBy("host", "lane").applyInPandas(_merge_frames(["host", "lane"]), parts.select(
-        "host", "lane", "wrapper").schema)
-    return parts.select("host", "wrapper").groupBy("host").applyInPandas(
-        _merge_frames(["host"]), "host string, wrapper string")
+    for lanes in LANES:
+        parts = parts.withColumn("lane", F.pmod(F.xxhash64("wrapper"), F.lit(lanes)).cast("int"))
+        parts = parts.groupBy("host", "lane").applyInPandas(
+            _merge_frames(["host", "lane"]), "host string, lane int, wrapper string").drop("lane")
+    return parts
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -249,37 +265,46 @@ def extract(pages: DataFrame) -> DataFrame:
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``. White space in a block
     becomes one space, and one space joins the blocks. A NULL or empty page has an
     empty text. Pages without a host in their url share a wrapper; repeated rows are
-    each returned.
+    each returned. An empty table gives an empty one.
     """
-    shape = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("linked", pa.int64())]))
+    shape = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("linked", pa.int64()),
+                                ("code", pa.int64())]))
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
-        blocks = [[dict(zip(("path", "text", "linked"), b)) for b in text_blocks(page or "")]
+        blocks = [[dict(zip(("path", "text", "linked", "code"), (*b, _text_code(b[1])))) for b in text_blocks(page or "")]
                   for page in batch.columns[-1].to_pylist()]
         return pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(blocks, shape)],
                                           ["page_id", "url", "host", "blocks"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = [article_paths(json.loads(w)) for w in batch.column(1).to_pylist()]
+            wrappers = [json.loads(w) for w in batch.column(1).to_pylist()]
+            chosen = [article_paths(w) for w in wrappers]
+            # Copies of a single page can't tell the template from the article.
+            fixed = [w["fixed"] if len(w["pages"]) > 1 else [] for w in wrappers]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([c[k] for c in chosen], pa.list_(pa.string())) for k in (0, 1))],
-                ["host", "article", "other"])
+                [batch.column(0), *(pa.array([c[k] for c in chosen], pa.list_(pa.string())) for k in (0, 1)),
+                 pa.array(fixed, pa.list_(pa.int64()))], ["host", "article", "other", "fixed"])
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     folder = run_folder(pages.sparkSession, "main-text")
     rows = write_table(W.map_texts(
         pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.col("html")), kernel,
-        "page_id long, url string, host string, blocks array<struct<path: string, text: string, linked: long>>"),
+        "page_id long, url string, host string, blocks array<struct<path: string, text: string, linked: long, code: long>>"),
         folder, "blocks")
     chosen = write_table(infer_wrappers(rows).mapInArrow(
-        choose, "host string, article array<string>, other array<string>"), folder, "articles")
-
-    def joined(paths: str):
-        return F.array_join(F.transform(F.filter("blocks", lambda b: F.array_contains(paths, b["path"])),
-                                        lambda b: b["text"]), " ")
-
-    text = joined("article")
-    return (rows.join(chosen, "host", "left")
-            .select("page_id", "url", F.coalesce(F.when(text != "", text).otherwise(joined("other")), F.lit("")).alias("text"))
+        choose, "host string, article array<string>, other array<string>, fixed array<long>"), folder, "articles")
+
+    def among(paths: str):
+        return F.filter("blocks", lambda b: F.array_contains(paths, b["path"]))
+
+    # Without an element for the article, template text before and after it goes; between its texts, it stays.
+    own = F.transform("others", lambda b: ~F.array_contains("fixed", b["code"]))
+    first, after = F.array_position(own, True), F.array_position(F.reverse(own), True)
+    story = F.when(first > 0, F.slice("others", first, F.size("others") - after - first + 2)).otherwise(F.col("others"))
+    marked = among("article")
+    rows = rows.join(chosen, "host", "left").select(
+        "page_id", "url", "fixed", marked.alias("marked"), F.when(F.size(marked) == 0, among("other")).alias("others"))
+    text = F.transform(F.when(F.size("marked") > 0, F.col("marked")).otherwise(story), lambda b: b["text"])
+    return (rows.select("page_id", "url", F.coalesce(F.array_join(text, " "), F.lit("")).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))

@@ -61,6 +61,31 @@ def test_main_text_of_a_template(spark, tag):
     assert found == {i: f"Story {i} First part & bold {i} Second part {i} one two {i}" for i in range(12)}
 
 
+@pytest.mark.parametrize("body, around", [
+    ('<body class="single no-sidebar">', "<article>"), ("<body>", '<article class="post has-comments">'),
+    ('<body class="home">', '<div class="site sidebar-right">'), ("<body>", '<main id="share">')])
+def test_no_class_of_a_whole_page_rejects_it(spark, body, around):
+    page = "<html>{}<nav><p>Menu</p></nav>{}<h1>Story {}</h1><p>Its text {}.</p></html>"
+    rows = [(i, "http://a.example.com/", page.format(body, around, i, i)) for i in range(3)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i} Its text {i}." for i in range(3)}
+
+
+@pytest.mark.parametrize("copies", [9, 10, 30])
+def test_a_quote_that_articles_share_stays(spark, copies):
+    page = "<html><body><article><h1>Story {}</h1><blockquote>To be or not</blockquote><p>Text {}</p></article></body></html>"
+    rows = [(i, "http://a.example.com/", page.format(i, i)) for i in range(copies)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i} To be or not Text {i}" for i in range(copies)}
+
+
+def test_template_text_around_an_unmarked_story_goes(spark):
+    page = "<html><body><div><p>We use cookies.</p><p>Story {0}</p><p>The same middle.</p><p>End {0}</p><p>All rights reserved.</p></div></body></html>"
+    rows = [(i, "http://a.example.com/", page.format(i)) for i in range(4)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i} The same middle. End {i}" for i in range(4)}
+
+
 def test_copies_of_one_article_keep_all_their_text(spark):
     page = "<html><body><article><h1>{0}</h1><p>Text {0}</p>{1}</article></body></html>"
     rows = [(i, "http://a.example.com/", page.format("one", "<blockquote>Only here</blockquote>")) for i in range(12)]
@@ -77,7 +102,7 @@ def test_streams_align_into_optional_and_repeated_groups():
     merged = main_text.align(wrapper("nav", "h1", "p", "p", "foot"), wrapper("nav", "h1", "h2", "p", "h2", "p", "foot"))
     assert merged["groups"] == [[False, ["nav"]], [False, ["h1"]], [True, ["h2", "p"]], [False, ["foot"]]] or (
         merged["groups"] == [[False, ["nav"]], [False, ["h1"]], [True, ["p", "h2"]], [False, ["foot"]]])
-    assert merged["slots"]["h2"][0] == 1 and merged["slots"]["p"][0] == 2
+    assert merged["slots"]["h2"][0] == 4 and merged["slots"]["p"][0] == 4
 
 
 def test_repeated_passages_are_found_and_others_are_not(spark):
