@@ -31,7 +31,6 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 
 # An address is found from its @: everything before it that may belong to it, back
 # to the end of the previous address, and the domain after it.
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # No match can begin inside a run of digits whose start has failed, so runs are tried once.
@@ -44,10 +43,12 @@ GAZETTEER = frozenset("""
     account api auth bearer card clave compte credential iban key konto login pass passwd password
     passwort pin private pwd schlüssel secret ssn tarjeta tel telefon teléfono téléphone token
 """.split())
+#: Those after which a run of letters alone may be private; after the others, it is an ordinary word.
+PASSWORDS = frozenset("passwd password passwort pwd secret".split())
 _RUN = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{8,}+=*")
-#: A value right after a gazetteer word: groups that hold digits, or any run after a colon or equals sign.
+#: A value right after a gazetteer word: groups that hold digits, or a run after a colon or equals sign.
 _ANNOUNCED = re.compile(
-    r"(?<![^\W_])(?:" + "|".join(sorted(GAZETTEER, key=len, reverse=True)) + r")(?![^\W_])"
+    r"(?<![^\W_])(?P<word>" + "|".join(sorted(GAZETTEER, key=len, reverse=True)) + r")(?![^\W_])"
     r"(?:[.:=\x20\"'`]{1,4}(?P<groups>(?=[A-Z(]{0,4}[0-9])[A-Z0-9()]+(?:[\x20/-][A-Z0-9]*[0-9][A-Z0-9]*)+)(?![^\W_])"
     r"|\x20?[:=]\x20?[\"'`]?(?P<run>[^\s\"'`,;<>(){}]{5,}[^\s\"'`,;<>(){}.!?:]))", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
@@ -149,7 +150,8 @@ def _candidates(text: str) -> list[dict]:
     spans = [{"start": a, "kind": k, "end": b, "pattern": -1} for a, k, b in sure]
     reach = list(accumulate((b for _, _, b in sure), max))
     runs = [m.span() for m in _RUN.finditer(text)]
-    runs += [m.span(m.lastgroup) for m in _ANNOUNCED.finditer(text)]
+    runs += [m.span(m.lastgroup) for m in _ANNOUNCED.finditer(text)
+             if m["word"].lower() in PASSWORDS or any(c.isdigit() for c in m[m.lastgroup])]
     done = 0
     for start, end in sorted(runs, key=lambda s: (s[0], -s[1])):
         k = bisect_left(sure, (end,))

@@ -122,10 +122,12 @@ def test_announced_values_are_found_in_groups_and_without_digits(spark):
     """The account, phone numbers and passwords are made up for the test."""
     values = ["IBAN DE89 3704 0044 0532 0130 00", "Tel. 030 1234567", "password: correcthorse"]
     rows = [(i, f"write {values[i % 4]} now" if i % 4 < 3 else f"about {10 ** 10 + i} people") for i in range(200)]
+    prose = ["The key: patience.", "Login: tomorrow at noon", "My account: everything went well"]
+    rows += [(1000 + i, text) for i, text in enumerate(prose)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r.text for r in personal_data.redact(docs).where("doc_id < 4").collect()}
+    found = {r.doc_id: r.text for r in personal_data.redact(docs).where("doc_id < 4 or doc_id >= 1000").collect()}
     assert found == {0: "write IBAN <secret> now", 1: "write Tel. <secret> now", 2: "write password: <secret> now",
-                     3: rows[3][1]}
+                     3: rows[3][1], **{1000 + i: text for i, text in enumerate(prose)}}
 
 
 def test_permutation_round_trip():
