@@ -10,14 +10,14 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creasekit.operators import lasting_keys, quality
 from creasekit.plans import (clean, corrections, dims, incremental, models, profiles, ratings, rebuild, refresh,
                              scorecards, scorekeeping, seasons, venues)
-from creasekit.plans.star import Star
-from creasekit.schemas import RAW, REQUIRED_COLUMNS, TABLE_COLUMNS
+from creasekit.plans.star import Star, StarTables
+from creasekit.schemas import FACT_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, RAW, REQUIRED_COLUMNS, TABLE_COLUMNS
 from creasekit.session import run_folder
 from creasekit.sources import csv_import, current, landing, resumable, tables
 from creasekit.sources.layers import append_table, read_batches, write_table
@@ -118,9 +118,10 @@ def delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     The lookup can match several players, so the fact may have more rows than the
     deliveries; the surplus is logged.
     """
-    star = _star(spark, data_dir)
+    star, balls = _star(spark, data_dir), Observation()
+    star.deliveries = star.deliveries.observe(balls, F.count(F.lit(1)).alias("rows"))
     fact = _stored(star.delivery_fact, "delivery_fact")
-    log.info("delivery_fact has %d rows more than the clean deliveries", fact.count() - star.deliveries.count())
+    log.info("delivery_fact has %d rows more than the clean deliveries", fact.count() - balls.get["rows"])
     return fact
 
 
@@ -324,28 +325,31 @@ def _star_tables(spark: SparkSession, data_dir: str) -> tuple[Star, dict[str, Da
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every declared NOT NULL column."""
-    return rebuild.run_checks(_star_tables(spark, data_dir)[1])["not_null"]
+    return quality.check_not_null(StarTables(_star(spark, data_dir)), REQUIRED_COLUMNS)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that occur more than once."""
-    return rebuild.run_checks(_star_tables(spark, data_dir)[1])["primary_keys"]
+    return quality.check_unique(StarTables(_star(spark, data_dir)), PRIMARY_KEYS)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphaned child rows per relation."""
-    return rebuild.run_checks(_star_tables(spark, data_dir)[1])["foreign_keys"]
+    return quality.check_references(StarTables(_star(spark, data_dir)), FOREIGN_KEYS)
 
 
 def conform_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact values outside their declared digit limits or text lengths."""
-    return rebuild.run_checks(_star_tables(spark, data_dir)[1])["declared_schema"]
+    """Fact values outside their declared digit limits or text lengths; logs columns of another type than declared."""
+    found = StarTables(_star(spark, data_dir))
+    for difference in quality.type_differences({name: found[name] for name in ("match_fact", "delivery_fact")}, TABLE_COLUMNS):
+        log.warning("%s.%s is declared %s and is %s", *difference)
+    return quality.check_limits(found, FACT_LIMITS)
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of raw, clean and fact tables against their parents."""
-    star, t = _star_tables(spark, data_dir)
-    return rebuild.reconcile_counts(star.raw, t)
+    star = _star(spark, data_dir)
+    return rebuild.reconcile_counts(star.raw, StarTables(star))
 
 
 def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,8 +100,8 @@ def match_details(numbered: DataFrame, rules: list[venues.Rule],
         null_if_token(F.col(i + "city")).alias("city"),
         F.col(i + "venue").alias("venue"),
         F.array_join(F.col(i + "officials.match_referees"), ",").alias("match_referee"),
-        F.coalesce(F.array_join(F.col(i + "officials.tv_umpires"), ","),
-                   F.lit(NO_STAGE)).alias("tv_umpire"),
+        F.when(F.size(F.col(i + "officials.tv_umpires")) > 0, F.array_join(F.col(i + "officials.tv_umpires"), ","))
+         .otherwise(F.lit(NO_STAGE)).alias("tv_umpire"),
         F.get(F.col(i + "officials.umpires"), 0).alias("umpire1"),
         F.get(F.col(i + "officials.umpires"), 1).alias("umpire2"),
         first_date(F.col(i + "dates")).alias("date"),
@@ -165,13 +165,13 @@ def label_play_offs(matches: DataFrame, semi_final_seasons=SEMI_FINAL_SEASONS, o
 
 # --------------------------------------------------------------------- rosters
 
-def _flat(lists: Column) -> Column:
+def flat(lists: Column) -> Column:
     """One array of the items of all ``lists``; a NULL list counts as empty."""
     return F.flatten(F.filter(lists, lambda x: x.isNotNull()))
 
 
 def _listed_players() -> Column:
-    return _flat(F.transform(F.array_sort(F.map_entries(F.col("info.players"))), lambda t: F.transform(
+    return flat(F.transform(F.array_sort(F.map_entries(F.col("info.players"))), lambda t: F.transform(
         t["value"], lambda p: F.struct(t["key"].alias("team"), p.alias("player_name")))))
 
 

@@ -21,6 +21,13 @@ from creasekit.functions.text import first_date
 from creasekit.operators.lookup import sized
 from creasekit.plans import seasons
 from creasekit.plans.scorecards import credited_wickets, is_legal
+from creasekit.session import run_folder
+from creasekit.sources.layers import write_table
+
+
+def stored(features: DataFrame) -> DataFrame:
+    """The features written once: every step of a fit reads them, and none computes them again."""
+    return write_table(features, run_folder(features.sparkSession, "models"), "features")
 
 
 def _held_out(df: DataFrame, holdout_seasons: int) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +71,7 @@ def winner_features(raw: DataFrame) -> DataFrame:
 
 def match_winner_model(raw: DataFrame, holdout_seasons: int = 1) -> DataFrame:
     """Predicted winners of held-out matches with the probability that side A wins."""
-    data = winner_features(raw)
+    data = stored(winner_features(raw))
     train, test = _held_out(data, holdout_seasons)
     cats = ["team_a", "team_b", "venue", "decision"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
@@ -104,7 +111,7 @@ def over_states(raw: DataFrame) -> DataFrame:
 
 def innings_total_projection(raw: DataFrame, holdout_seasons: int = 1) -> DataFrame:
     """Projected first-innings totals for held-out seasons after each over."""
-    data = over_states(raw).withColumn("over_d", F.col("over").cast("double"))
+    data = stored(over_states(raw).withColumn("over_d", F.col("over").cast("double")))
     train, test = _held_out(data, holdout_seasons)
     stages = [VectorAssembler(inputCols=["over_d", "score", "wickets"], outputCol="features"),
               GBTRegressor(labelCol="final_total", maxIter=30, maxDepth=4, seed=7)]
@@ -139,11 +146,11 @@ def player_role_clusters(raw: DataFrame, k: int = 4, seed: int = 11) -> DataFram
     """Players grouped by k-means on per-player shares, each cluster named by its centre."""
     s = player_stats(raw)
     total = F.col("balls_faced") + F.col("balls_bowled")
-    feats = s.select("*",
+    feats = stored(s.select("*",
                      (F.col("balls_faced") / F.greatest(total, F.lit(1))).alias("bat_share"),
                      (F.log1p("runs_scored")).alias("log_runs"),
                      (F.log1p("wickets")).alias("log_wickets"),
-                     (F.log1p("stumpings") * 3).alias("keeping"))
+                     (F.log1p("stumpings") * 3).alias("keeping")))
     cols = ["bat_share", "log_runs", "log_wickets", "keeping"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw_features"),
                             StandardScaler(inputCol="raw_features", outputCol="features"),

@@ -275,7 +275,7 @@ def bowler_batter_matchups(raw: DataFrame) -> DataFrame:
 def approx_distinct_players_by_season(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct player names per season (HyperLogLog++, ``rsd`` error)."""
     p = raw.select(F.col("info.season").alias("season"),
-                   F.explode(F.flatten(F.map_values("info.players"))).alias("player"))
+                   F.explode(clean.flat(F.map_values("info.players"))).alias("player"))
     return p.groupBy("season").agg(F.approx_count_distinct("player", rsd).alias("players"))
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from creasekit.operators.lookup import sized
 from creasekit.operators.places import PLACE, with_place
 from creasekit.plans import clean, dims, facts, venues
-from creasekit.session import checkpoint_root
+from creasekit.schemas import TABLE_COLUMNS
+from creasekit.session import checkpoint_root, run_folder
+from creasekit.sources.layers import write_table
 
 
 class Star:
@@ -83,6 +85,30 @@ class Star:
                                    self.dims["team_dim"], self.dims["player_dim"], team_aware=True)
 
 
+class StarTables(dict):
+    """The clean and consumption tables by name, each built when it is first asked for.
+
+    Facts are stored, as checks read them several times. The others are plans, of which
+    Spark computes only the columns that a check reads.
+    """
+
+    def __init__(self, star: Star):
+        super().__init__()
+        self._star = star
+        self._folder = run_folder(star.raw.sparkSession, "star")
+
+    def __contains__(self, name: object) -> bool:
+        return name in TABLE_COLUMNS
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name in DIMENSIONS:
+            return self._star.dims[name]
+        own = {"match_docs": "raw", "clean_match_details": "matches", "clean_player_rosters": "rosters", "clean_deliveries": "deliveries"}
+        table = getattr(self._star, own.get(name, name))
+        self[name] = table if name in own else write_table(table, self._folder, name)
+        return self[name]
+
+
 DIMENSIONS = ("date_dim", "referee_dim", "tv_umpire_dim", "umpires_dim", "team_dim",
               "season_dim", "player_dim", "venue_dim", "match_type_dim", "play_off_dim")
 
