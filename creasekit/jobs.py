@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creasekit.operators import lasting_keys, quality
-from creasekit.plans import (clean, corrections, dims, incremental, models, profiles, ratings, rebuild, refresh,
-                             scorecards, scorekeeping, seasons, venues)
+from creasekit.operators.lookup import sized
+from creasekit.plans import (clean, corrections, dims, incremental, models, path_inventory, profiles, ratings, rebuild,
+                             refresh, run_rates, scorecards, scorekeeping, seasons, stored_venues, venue_aliases,
+                             venues)
 from creasekit.plans.star import Star, StarTables
 from creasekit.schemas import FACT_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, RAW, REQUIRED_COLUMNS, TABLE_COLUMNS
 from creasekit.session import run_folder
@@ -313,6 +315,30 @@ def matches_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.matches_by_weekday(star.match_fact, star.dims["date_dim"], star.dims["season_dim"])
 
 
+def correct_stored_venues(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the matches without the rules for city names, and correct them when those arrive.
+
+    Returns the matches of each season and how many the later rules corrected.
+    """
+    root = root or run_folder(spark, "venues")
+    rules = venues.load_rules(tables.venue_rules(spark, data_dir))
+    stored_venues.store_matches(tables.match_docs(spark, data_dir), [r for r in rules if r.kind != "city_alias"], root)
+    return stored_venues.correct_matches(spark, rules, root)
+
+
+def find_venue_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one venue, from the match documents alone; logs how they agree with the repair rules."""
+    found = sized(venue_aliases.find_venue_aliases(tables.match_docs(spark, data_dir)))
+    log.info("venue aliases: precision %.2f, recall %.2f", *venue_aliases.judge(found, tables.venue_rules(spark, data_dir)))
+    return found
+
+
+def season_net_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net run rate of every team per season, from balls stored by season."""
+    parts = run_rates.store_balls(_raw(spark, data_dir), f"{run_folder(spark, 'balls')}/balls")
+    return run_rates.net_run_rates(run_rates.read_balls(spark, parts))
+
+
 # ----------------------------------------------------------------- data checks
 
 def _star_tables(spark: SparkSession, data_dir: str) -> tuple[Star, dict[str, DataFrame]]:
@@ -482,6 +508,11 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.inventory(tables.landing_files(spark, data_dir))
 
 
+def landing_path_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path in the landed JSON files, and whether the document schema has it."""
+    return path_inventory.path_inventory(tables.landing_files(spark, data_dir))
+
+
 # ------------------------------------------------------------------- streaming
 
 def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
