@@ -1,7 +1,7 @@
 """One function per job: ``job(spark, data_dir, ...) -> DataFrame``.
 
 ``data_dir`` is a folder holding the project's tables as Parquet
-(``match_docs``, ``landing_files``, ``venue_ref``, ``venue_rules``). Jobs that
+(``match_docs``, ``league_docs``, ``landing_files``, ``venue_ref``, ``venue_rules``). Jobs that
 write files put them in a fresh folder under ``spark.checkpoint.dir``.
 """
 
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from creasekit.operators import lasting_keys, quality
 from creasekit.operators.lookup import sized
-from creasekit.plans import (clean, corrections, dims, incremental, models, path_inventory, profiles, ratings, rebuild,
-                             refresh, run_rates, scorecards, scorekeeping, seasons, stored_venues, venue_aliases,
-                             venues)
+from creasekit.plans import (adjusted_ratings, clean, corrections, dims, incremental, models, path_inventory, profiles,
+                             ratings, rebuild, refresh, run_rates, scorecards, scorekeeping, seasons, stored_venues,
+                             venue_aliases, venues)
 from creasekit.plans.star import Star, StarTables
 from creasekit.schemas import FACT_LIMITS, FOREIGN_KEYS, PRIMARY_KEYS, RAW, REQUIRED_COLUMNS, TABLE_COLUMNS
 from creasekit.session import run_folder
@@ -564,6 +564,11 @@ def team_elo_ratings(spark: SparkSession, data_dir: str, chunk_rows: int = 200_0
     return ratings.team_elo_ratings(_raw(spark, data_dir), run_folder(spark, "elo"), chunk_rows)
 
 
+def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per ball of league batters and bowlers, adjusted for the opponents they faced."""
+    return adjusted_ratings.adjusted_ratings(tables.read_table(spark, data_dir, "league_docs"))
+
+
 # ---------------------------------------------------------------------- models
 
 def match_winner_model(spark: SparkSession, data_dir: str, holdout_seasons: int = 1) -> DataFrame:
