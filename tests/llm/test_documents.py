@@ -124,6 +124,31 @@ def test_repeated_passages_are_found_and_others_are_not(spark):
     assert all(r.end - r.begin >= 50 and r.similarity >= 0.8 for r in found)
 
 
+def test_most_changed_copies_are_found(spark):
+    """Against all pairs: documents with passages of which every copy has other changed words."""
+    rng = random.Random(8)
+
+    def words(n):
+        return [f"w{rng.randrange(10 ** 5)}" for _ in range(n)]
+
+    def shingles(passage):
+        return {tuple(passage[i:i + 5]) for i in range(len(passage) - 4)}
+
+    docs, copies = [], []
+    for k in range(60):
+        passage = words(rng.randrange(60, 300))
+        for j in range(4):
+            copy = [w if rng.random() > 0.012 else "changed" for w in passage]
+            docs.append((4 * k + j, " ".join(words(rng.randrange(100)) + copy + words(rng.randrange(100)))))
+            copies.append(copy)
+    similar = {4 * k + j for k in range(60) for j in range(1, 4) if any(
+        len(shingles(copies[4 * k + j]) & shingles(copies[4 * k + i])) >= 0.8 * len(shingles(copies[4 * k + j]) | shingles(copies[4 * k + i]))
+        for i in range(j))}
+    assert len(similar) > 100
+    found = {r.doc_id for r in passages.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert len(found & similar) >= 0.9 * len(similar)
+
+
 def test_passages_of_frequent_lines_are_found(spark):
     """The first documents have each line, but only later ones have both in a row."""
     rng = random.Random(6)
