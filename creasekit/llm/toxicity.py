@@ -108,7 +108,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     known = labels.where("toxic IS NOT NULL").select(F.col("doc_id").cast("long"), "toxic")
     count = known.count()
     if count > sample:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * sample / count))
+        # The hash fills 64 bits, so the share may be as small as it has to be.
+        known = known.where(F.xxhash64("doc_id").cast("double") < (sample / count - 0.5) * 2.0 ** 64)
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         toxic, column = batch.columns
