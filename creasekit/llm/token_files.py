@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creasekit.llm import words as W
-from creasekit.llm.tokens import default_tokenizer, load_encoder, vocabulary_size
+from creasekit.llm.tokens import default_tokenizer, load_encoder, load_whole
 from creasekit.session import run_folder
 
 END_OF_TEXT = 0
@@ -69,13 +69,13 @@ def load_dictionary(folder: str, checksum: bytes) -> zstandard.ZstdCompressionDi
     return zstandard.ZstdCompressionDict(data)
 
 
-def train_dictionary(docs: DataFrame, folder: str, tokenizer: str) -> bytes:
+def train_dictionary(docs: DataFrame, folder: str, tokenizer: str, kind: str) -> bytes:
     """Store a dictionary for ``docs`` in ``folder``; its checksum, or zeros if they are too few for one."""
     short = docs.where(F.char_length("text").between(1, SAMPLE_CHARS))
     share = SAMPLE / max(1, short.count())
     by_chance = F.xxhash64("doc_id", "text").cast("double") < (share - 0.5) * 2.0**64
     texts = [row.text for row in short.where(by_chance).select("text").limit(2 * SAMPLE).collect()]
-    encode, kind = load_encoder(tokenizer), _id_type(tokenizer)
+    encode = load_encoder(tokenizer)
     try:
         data = zstandard.train_dictionary(DICTIONARY_BYTES, [np.array([*encode(t), END_OF_TEXT], kind).tobytes() for t in texts])
     except zstandard.ZstdError:
@@ -94,7 +94,7 @@ def _small_frames() -> zstandard.ZstdCompressionParameters:
 
 
 def _id_type(tokenizer: str) -> str:
-    return "<u2" if vocabulary_size(tokenizer) <= 1 << 16 else "<u4"
+    return "<u2" if load_whole(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def write_token_files(docs: DataFrame, folder: str | None = None, tokenizer: str | None = None) -> str:
@@ -111,13 +111,14 @@ def write_token_files(docs: DataFrame, folder: str | None = None, tokenizer: str
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     files, path = _open(folder)
     files.create_dir(path)
-    checksum = train_dictionary(docs, folder, tokenizer)
+    kind = _id_type(tokenizer)
+    checksum = train_dictionary(docs, folder, tokenizer, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
-        encode, kind = load_encoder(tokenizer), _id_type(tokenizer)
+        encode = load_encoder(tokenizer)
         shared = load_dictionary(folder, checksum)
         compress = zstandard.ZstdCompressor(dict_data=shared, compression_params=_small_frames()).compress
         name, index, at, tokens = f"{uuid.uuid4().hex}.tokens", [], 0, 0

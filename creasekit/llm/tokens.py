@@ -9,6 +9,7 @@ space is too much for it. Such texts go through the tokenizer file itself.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Callable
@@ -29,26 +30,27 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-@lru_cache(maxsize=2)
-def vocabulary_size(tokenizer: str) -> int:
-    return Tokenizer.from_file(tokenizer).get_vocab_size()
+@lru_cache(maxsize=1)
+def load_whole(tokenizer: str) -> Tokenizer:
+    """The tokenizer file itself; it takes much memory, so tasks load it only for texts that need it."""
+    return Tokenizer.from_file(tokenizer)
 
 
 @lru_cache(maxsize=2)
 def load_encoder(tokenizer: str) -> Callable[[str], list[int]]:
     """A function from a text to its token ids, without any that mark its beginning or end."""
-    whole = Tokenizer.from_file(tokenizer)
     ranks = os.path.splitext(tokenizer)[0] + ".tiktoken"
 
     def encode(text: str) -> list[int]:
-        return whole.encode(text, add_special_tokens=False).ids
+        return load_whole(tokenizer).encode(text, add_special_tokens=False).ids
 
     if not os.path.exists(ranks):
         return encode
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
-    special = [token.content for token in whole.get_added_tokens_decoder().values()]
+    with open(tokenizer, encoding="utf-8") as source:
+        special = [token["content"] for token in json.load(source)["added_tokens"]]
 
     def encode_fast(text: str) -> list[int]:
         if any(name in text for name in special) or len(text) >= WHITE_SPACE and _LONG_SPACE.search(text):
