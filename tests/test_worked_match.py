@@ -73,3 +73,11 @@ def test_calendar_leap_week(spark):
     assert len(cal) == 5 and str(cal[1].full_dt) == "2024-02-29"
     last = cal[-1]
     assert (last.date_id, last.dayofweek, last.dayofweekname, last.isweekend) == (5, 7, "Sun", True)
+
+
+def test_an_empty_list_of_tv_umpires_counts_as_none(spark):
+    officials = {"match_referees": ["R One"], "tv_umpires": [], "umpires": ["U One", "U Two"]}
+    document = {**WORKED_MATCH, "info": {**WORKED_MATCH["info"], "officials": officials}}
+    rows = landing_rows(spark, [("cricket/json/1.json", "2031-04-05T10:00:00", body(document))])
+    raw = landing.accepted_records(landing.parse_versions(landing.file_versions(rows)))
+    assert Star(raw, rules=[]).matches.first().tv_umpire == "NA"
