@@ -40,7 +40,8 @@ def test_aliases_are_those_of_the_rules(spark, odd, sf001):
 def test_chains_of_spellings_are_one_ground(spark):
     """Made-up venues; the first and last spelling have too few words in common, and another city has the same name."""
     names = ["Old Mill Lane Ground", "Old Mill Lane Cricket Ground", "New Mill Lane Cricket Ground"]
-    rows = [(n, "Town", 5 - k) for k, n in enumerate(names)] + [("Old Mill Lane Ground ", "Town", 1), ("Mill Lane Ground, Far", "Far", 1), (None, "Town", 3), ("", None, 1)]
+    rows = [(n, "Town", 5 - k) for k, n in enumerate(names)]
+    rows += [("Old Mill Lane Ground ", "Town", 1), ("Mill Lane Ground, Far", "Far", 1), (None, "Town", 3), ("", None, 1)]
     raw = spark.createDataFrame(rows, "venue string, city string, n int").selectExpr(
         "struct(venue, city) info", "explode(sequence(1, n)) n").select("info")
     found = {r.venue_name: (r.ground, r.matches) for r in venue_aliases.find_venue_aliases(raw).collect()}
