@@ -8,13 +8,13 @@ on matches the model has not seen.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creasekit.functions.text import first_date
@@ -30,6 +30,17 @@ def stored(features: DataFrame) -> DataFrame:
     return write_table(features, run_folder(features.sparkSession, "models"), "features")
 
 
+def reloaded(model: PipelineModel) -> PipelineModel:
+    """The model as stored: what tasks need to predict, without the summary of its training.
+
+    The summary of a logistic regression refers to the session, which Spark can't send to
+    tasks once any query of that session has been observed.
+    """
+    path = f"{run_folder(SparkSession.active(), 'models')}/model"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def _held_out(df: DataFrame, holdout_seasons: int) -> tuple[DataFrame, DataFrame]:
     """Split by season label: the latest ``holdout_seasons`` labels are held out."""
     labels = df.select("season").distinct()
@@ -80,7 +91,7 @@ def match_winner_model(raw: DataFrame, holdout_seasons: int = 1) -> DataFrame:
               VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["toss_a", "form_a", "form_b"],
                               outputCol="features"),
               LogisticRegression(labelCol="a_won", regParam=0.05, maxIter=50)]
-    model = Pipeline(stages=stages).fit(train)
+    model = reloaded(Pipeline(stages=stages).fit(train))
     scored = model.transform(test)
     p = vector_to_array("probability")[1]
     return scored.select(

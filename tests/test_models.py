@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from creasekit.plans import models
@@ -21,6 +22,13 @@ def test_winner_model_learns_the_toss(raw):
     assert acc >= 0.9
 
 
+def test_winner_model_predicts_after_an_observed_query(spark, raw):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
+    assert rows.get == {"n": 3}
+    assert {r.season for r in models.match_winner_model(raw).collect()} == {"2032"}
+
+
 def test_projection_is_close_on_held_out_innings(raw):
     p = models.innings_total_projection(raw)
     assert p.agg(F.min("final_total"), F.max("final_total")).first() == (160, 160)
