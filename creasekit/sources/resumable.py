@@ -29,6 +29,11 @@ from creasekit.operators.lookup import sized
 from creasekit.schemas import RAW
 from creasekit.sources import landing
 
+#: Without a given batch size, a backlog is taken in at most this many batches.
+BATCHES = 20
+#: Files of a batch at least, while there are as many.
+SMALLEST_BATCH = 50
+
 _SEQ = "__seq"
 
 
@@ -49,7 +54,7 @@ def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def plan_batches(spark: SparkSession, landing_rows: DataFrame, state_dir: str,
-                 batch_size: int) -> tuple[DataFrame | None, int, int]:
+                 batch_size: int | None) -> tuple[DataFrame | None, int, int]:
     """Assign every uncommitted file version to a batch; return the plan and its batch range."""
     versions = landing.file_versions(landing_rows)
     ledger = committed(spark, state_dir)
@@ -60,6 +65,9 @@ def plan_batches(spark: SparkSession, landing_rows: DataFrame, state_dir: str,
     order = [F.col("modified_ts").asc_nulls_last(), F.col("file_name").asc_nulls_last(),
              F.col("stg_file_hashkey").asc_nulls_last()]
     numbered = with_dense_key(versions, _SEQ, order)
+    if batch_size is None:
+        # Every batch has fixed costs, so their number must not grow with the backlog.
+        batch_size = max(SMALLEST_BATCH, -(-numbered.count() // BATCHES))
     planned = numbered.withColumn(
         "batch_id", (F.lit(base) + F.floor((F.col(_SEQ) - 1) / F.lit(batch_size))).cast("long"))
     path = f"{state_dir}/plan/run={uuid.uuid4().hex}"
@@ -72,7 +80,7 @@ def plan_batches(spark: SparkSession, landing_rows: DataFrame, state_dir: str,
 
 
 def run_batches(spark: SparkSession, landing_rows: DataFrame, state_dir: str,
-                batch_size: int = 1000, max_batches: int | None = None) -> int:
+                batch_size: int | None = None, max_batches: int | None = None) -> int:
     """Ingest pending file versions batch by batch; return the batches done.
 
     ``max_batches`` stops early, as a stopped job would; calling again resumes.
@@ -107,7 +115,7 @@ def committed_records(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def resume_ingest(spark: SparkSession, raw: DataFrame, landing_rows: DataFrame, state_dir: str,
-                  batch_size: int = 1000, max_batches: int | None = None) -> DataFrame:
+                  batch_size: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Run pending batches, then merge every committed record into ``raw``."""
     run_batches(spark, landing_rows, state_dir, batch_size, max_batches)
     versions = committed(spark, state_dir)

@@ -44,3 +44,12 @@ def test_stop_and_resume_equals_upsert(spark, scratch):
     assert ledger.count() == ledger.dropDuplicates(landing.VERSION).count() == 8
     assert RAW.fieldNames() == ["meta", "info", "innings", "stg_file_name", "stg_file_row_number",
                                 "stg_file_hashkey", "stg_modified_ts"]
+
+
+def test_the_number_of_batches_does_not_grow_with_the_backlog(spark, scratch, monkeypatch):
+    monkeypatch.setattr(resumable, "BATCHES", 2)
+    monkeypatch.setattr(resumable, "SMALLEST_BATCH", 1)
+    files = landing_rows(spark, [(f"{k}.json", "2030-01-01T00:00:00", body()) for k in range(7)])
+    plan, first, last = resumable.plan_batches(spark, files, scratch, None)
+    assert (first, last) == (0, 1)
+    assert sorted(r["count"] for r in plan.groupBy("batch_id").count().collect()) == [3, 4]
