@@ -166,6 +166,26 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert {tuple(r)[:6] for r in found} == repeated
 
 
+def test_changed_copies_of_frequent_lines_are_found(spark):
+    """As above, with another word between the lines each time, so that no long run is the same."""
+    rng = random.Random(9)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+
+    docs, repeated = [], set()
+    for k in range(0, 400, 4):
+        one, two = words(30), words(30)
+        docs += [(k, f"{words(40)} {one} {words(40)}"), (k + 1, f"{words(40)} {two} {words(40)}"),
+                 (k + 2, f"{words(40)} {one} this {two} {words(40)}"), (k + 3, f"{words(30)} {one} that {two} {words(50)}")]
+        repeated.add((k + 3, k + 2))
+    found = passages.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all(r.begin >= 30 and r.end <= 91 and r.source_begin >= 40 and r.source_end <= 101 for r in found)
+    pairs = {(r.doc_id, r.source_id) for r in found}
+    assert pairs <= repeated
+    assert len(pairs) >= 0.95 * len(repeated)
+
+
 @pytest.mark.parametrize("size", [50, 100])
 def test_passages_in_another_order_are_all_found(spark, size):
     rng = random.Random(7)
