@@ -26,3 +26,9 @@ def test_documents_are_numbered_where_they_lie(spark, scratch, monkeypatch):
         assert parts.orderBy("delivery_id").collect() == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_balls_do_not_carry_the_balls_beside_them(spark):
+    balls = clean.explode_balls(made_up_raw(spark, {"2030": 1}), ["stg_file_name"])
+    last_step = balls._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "rows_earlier" in last_step and "deliveries" not in last_step
