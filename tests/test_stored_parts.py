@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import compare
 import docs
 from creasekit import jobs
 from creasekit.plans import run_rates, stored_venues, venues
 from creasekit.sources import landing, tables
-from creasekit.sources.current import part_name, read_current, snapshot
+from creasekit.sources.current import part_name, read_current, snapshot, write_parts
 
 
 def test_later_rules_correct_only_their_seasons(spark, odd, scratch):
@@ -55,3 +57,13 @@ def test_net_run_rate_of_a_worked_match(spark):
     match["innings"][1]["overs"][0]["deliveries"][1]["wickets"] *= 10
     rates = {r.team: tuple(r)[2:6] for r in run_rates.net_run_rates(run_rates.innings_balls(raw(match))).collect()}
     assert rates == {"Amber": (13, 2, 5, 120), "Birch": (5, 120, 13, 2)}
+
+
+def test_rows_stay_in_their_task_when_parts_are_written(spark, scratch):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "spark_partition_id() as task", "nullif(id % 3, 0) as season")
+    parts = write_parts(rows, "season", f"{scratch}/parts")
+    assert set(parts) == {part_name(None), part_name(1), part_name(2)}
+    stored = spark.read.parquet(*parts.values())
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 400
+    per_file = stored.groupBy("_metadata.file_path").agg(F.count_distinct("task").alias("tasks")).collect()
+    assert len(per_file) == 12 and {row.tasks for row in per_file} == {1}
