@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creasekit.functions.text import null_tokens_deep
+from creasekit.operators.lookup import sized
 from creasekit.schemas import INFO, INNINGS, META, RAW_COLUMNS
 
 VERSION = ["file_name", "modified_ts", "stg_file_hashkey"]
@@ -52,9 +53,14 @@ def parse_whole(body: Column) -> Column:
     """
     seal = content_key(body)
     framed = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"seal":"'), seal, F.lit('"}')))
-    whole = ((F.try_variant_get(framed, "$.seal", "string") == seal)
-             & (F.size(F.map_keys(F.try_variant_get(framed, "$", "map<string,variant>"))) == 2))
-    return F.when(whole, F.try_variant_get(framed, "$.body", "variant"))
+
+    def whole_body(framed: Column) -> Column:
+        whole = ((F.try_variant_get(framed, "$.seal", "string") == seal)
+                 & (F.size(F.map_keys(F.try_variant_get(framed, "$", "map<string,variant>"))) == 2))
+        return F.when(whole, F.try_variant_get(framed, "$.body", "variant"))
+
+    # As an array's only item the object is parsed once for all three uses.
+    return F.get(F.transform(F.array(framed), whole_body), 0)
 
 
 def _records(v: Column) -> Column:
@@ -91,14 +97,11 @@ def parse_versions(versions: DataFrame) -> DataFrame:
         "info": F.try_variant_get(r, "$.info", INFO.simpleString()),
         "innings": F.try_variant_get(r, "$.innings", INNINGS.simpleString()),
     }
-    return recs.select(
-        *VERSION, "body",
-        F.when(~F.col("__bad"), F.col("__pos") + 1).cast("long").alias("record_no"),
-        status.alias("status"),
-        null_tokens_deep(typed["meta"], META).alias("meta"),
-        null_tokens_deep(typed["info"], INFO).alias("info"),
-        null_tokens_deep(typed["innings"], INNINGS).alias("innings"),
-    )
+    # Typed first and cleaned after: cleaning names a root once per leaf, and would cast it each time.
+    rows = recs.select(*VERSION, "body", F.when(~F.col("__bad"), F.col("__pos") + 1).cast("long").alias("record_no"),
+                       status.alias("status"), *[root.alias(name) for name, root in typed.items()])
+    cleaned = {name: null_tokens_deep(F.col(name), kind) for name, kind in (("meta", META), ("info", INFO), ("innings", INNINGS))}
+    return rows.withColumns(cleaned)
 
 
 def stage(landing_rows: DataFrame, folder: str) -> DataFrame:
@@ -157,7 +160,7 @@ def latest_versions(records: DataFrame, versions: DataFrame) -> DataFrame:
                     .select(F.col("file_name").alias("stg_file_name"), F.col("__b.modified_ts").alias("stg_modified_ts"),
                             F.col("__b.stg_file_hashkey").alias("stg_file_hashkey")))
     keys = ["stg_file_name", "stg_modified_ts", "stg_file_hashkey"]
-    return records.join(best, keys, "left_semi")
+    return records.join(sized(best), keys, "left_semi")
 
 
 def upsert(raw: DataFrame, records: DataFrame, versions: DataFrame) -> DataFrame:
@@ -165,10 +168,11 @@ def upsert(raw: DataFrame, records: DataFrame, versions: DataFrame) -> DataFrame
 
     ``versions`` are all file versions that ``records`` come from. Raw rows of
     other file names are kept as they are, repeats included, and so are those of a
-    file whose latest version has no accepted record.
+    file whose latest version has no accepted record. The names of re-delivered
+    files go to the raw rows, so documents are not shuffled to compare names.
     """
     latest = latest_versions(records, versions)
-    names = latest.select("stg_file_name").distinct()
+    names = sized(latest.select("stg_file_name").distinct())
     kept = raw.join(names, "stg_file_name", "left_anti")
     return kept.select(*RAW_COLUMNS).unionByName(latest.select(*RAW_COLUMNS))
 

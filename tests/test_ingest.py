@@ -133,3 +133,18 @@ def test_preview_keeps_document_order(spark, files):
 def test_inventory(spark, files):
     inv = {r.file_name: r.uploads for r in landing.inventory(files).collect()}
     assert inv["cricket/json/1.json"] == 1 and len(inv) == 6
+
+
+def test_documents_are_not_shuffled_to_replace_one_file(spark, scratch):
+    """Many made-up versions of one file: the one name that they replace is sent to the documents."""
+    rows = landing_rows(spark, [("made/one.json", "2031-04-02T00:00:00", body(doc(city=f"Town {i}"))) for i in range(300)])
+    parsed = landing.stage(rows, scratch)
+    raw = landing.accepted_records(parsed)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    try:
+        merged = landing.upsert(raw, raw, parsed)
+        assert merged.count() == 1
+        assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
